@@ -164,8 +164,8 @@ def landing_backlog_by_ship(listing: DataFrame, registry: DataFrame | None) -> D
 
 def plan_output_partitions(files: DataFrame) -> DataFrame:
     """Estimated rows (``size div 150``) and output partitions (one per 50,000 rows, at least one)."""
-    est = F.floor(F.col("size") / F.lit(BYTES_PER_RECORD)).cast("bigint")
-    parts = F.greatest(F.lit(1).cast("bigint"), F.floor(est / F.lit(ROWS_PER_PARTITION)).cast("bigint"))
+    est = F.expr(f"size div {BYTES_PER_RECORD}").cast("bigint")
+    parts = F.greatest(F.lit(1).cast("bigint"), F.expr(f"(size div {BYTES_PER_RECORD}) div {ROWS_PER_PARTITION}"))
     return files.select(
         "file_key", est.alias("est_rows"), parts.alias("partitions"), (parts == 1).alias("single_file")
     )
@@ -174,3 +174,96 @@ def plan_output_partitions(files: DataFrame) -> DataFrame:
 def batch_partitions(est_rows_total: int) -> int:
     """Output partitions for a batch: one per 50,000 estimated rows, at least one."""
     return max(1, int(est_rows_total) // ROWS_PER_PARTITION)
+
+
+SKIP_PROCESSED_FILES_SQL = """
+SELECT file_key, size, modified_at FROM landing_files
+WHERE file_key NOT IN (SELECT file_key FROM processed_files WHERE file_key IS NOT NULL)
+"""
+
+PURGE_COMMITTED_FILES_SQL = """
+SELECT file_key, size FROM landing_files
+WHERE file_key IN (SELECT file_key FROM processed_files)
+"""
+
+EXPIRE_LANDING_FILES_SQL = """
+SELECT file_key, modified_at FROM landing_files
+WHERE modified_at <= TIMESTAMPTZ '2025-06-30 12:00:00+00' - INTERVAL 1 DAY
+"""
+
+_KEY_PARTS_SQL = """
+  SELECT file_key, size, split_part(file_key, '/', 1) AS source_id,
+         CASE WHEN strpos(file_key, '/') > 0 THEN substr(file_key, strpos(file_key, '/') + 1) ELSE file_key END AS name
+  FROM landing_files"""
+
+PARSE_FILE_KEYS_SQL = f"""
+WITH k AS ({_KEY_PARTS_SQL})
+SELECT file_key, source_id,
+       CASE WHEN split_part(CASE WHEN starts_with(name, source_id || '_') THEN substr(name, length(source_id) + 2)
+                                 ELSE name END, '_', 1) IN ('gps')
+            THEN split_part(CASE WHEN starts_with(name, source_id || '_') THEN substr(name, length(source_id) + 2)
+                                 ELSE name END, '_', 1)
+            ELSE 'gps' END AS measurement,
+       size
+FROM k
+"""
+
+RECONCILE_ORPHANS_SQL = f"""
+WITH k AS ({_KEY_PARTS_SQL}),
+dead AS (SELECT DISTINCT file_key FROM attempts
+         WHERE NOT succeeded AND coalesce(retry_count, 0) >= 3 AND coalesce(handoff_ok, false))
+SELECT file_key, source_id,
+       CASE WHEN split_part(CASE WHEN starts_with(name, source_id || '_') THEN substr(name, length(source_id) + 2)
+                                 ELSE name END, '_', 1) IN ('gps')
+            THEN split_part(CASE WHEN starts_with(name, source_id || '_') THEN substr(name, length(source_id) + 2)
+                                 ELSE name END, '_', 1)
+            ELSE 'gps' END AS measurement,
+       size
+FROM k
+WHERE file_key NOT IN (SELECT file_key FROM processed_files WHERE file_key IS NOT NULL)
+  AND file_key NOT IN (SELECT file_key FROM dead)
+"""
+
+ROUTE_ATTEMPTS_SQL = """
+WITH a AS (SELECT DISTINCT * FROM attempts),
+r AS (SELECT attempt_id, message_id, file_key, coalesce(retry_count, 0) AS c, error,
+             CASE WHEN succeeded THEN 'ack'
+                  WHEN NOT coalesce(handoff_ok, false) THEN 'requeue'
+                  WHEN coalesce(retry_count, 0) < 3 THEN 'retry'
+                  ELSE 'dead_letter' END AS action
+      FROM a)
+SELECT attempt_id, message_id, file_key, action,
+       CAST(CASE action WHEN 'retry' THEN c + 1 WHEN 'requeue' THEN c END AS INTEGER) AS next_retry_count,
+       CASE WHEN action = 'dead_letter' THEN error END AS dead_letter_error
+FROM r
+"""
+
+MESSAGE_OUTCOMES_SQL = """
+WITH a AS (SELECT DISTINCT * FROM attempts),
+m AS (SELECT message_id,
+             bool_or(succeeded) AS acked,
+             bool_or(NOT succeeded AND coalesce(retry_count, 0) >= 3 AND coalesce(handoff_ok, false)) AS dead,
+             count(*) AS attempts,
+             arg_max_null(error, (attempted_at, attempt_id)) FILTER (WHERE NOT succeeded) AS last_error
+      FROM a GROUP BY message_id)
+SELECT n.message_id,
+       CASE WHEN coalesce(acked, false) THEN 'acked' WHEN coalesce(dead, false) THEN 'dead_lettered'
+            ELSE 'pending' END AS outcome,
+       coalesce(attempts, 0) AS attempts, last_error
+FROM notifications n LEFT JOIN m USING (message_id)
+"""
+
+LANDING_BACKLOG_BY_SHIP_SQL = """
+SELECT split_part(file_key, '/', 1) AS source_id, count(*) AS files, sum(size)::BIGINT AS bytes,
+       min(modified_at) AS oldest
+FROM landing_files
+WHERE file_key NOT IN (SELECT file_key FROM processed_files WHERE file_key IS NOT NULL)
+GROUP BY 1
+"""
+
+PLAN_OUTPUT_PARTITIONS_SQL = """
+SELECT file_key, size // 150 AS est_rows, greatest(1, (size // 150) // 50000) AS partitions,
+       greatest(1, (size // 150) // 50000) = 1 AS single_file
+FROM landing_files
+WHERE file_key NOT IN (SELECT file_key FROM processed_files WHERE file_key IS NOT NULL)
+"""

@@ -395,3 +395,41 @@ ORDER BY date NULLS FIRST, recorded_at NULLS FIRST, source_id NULLS FIRST,
          measurement NULLS FIRST, file_key NULLS FIRST
 LIMIT 200
 """
+
+_KPI_MEASURES = [
+    ("total_rows", "count(*)"),
+    ("distinct_files", "count(DISTINCT file_key)"),
+    ("distinct_measurements", "count(DISTINCT measurement)"),
+    ("distinct_sources", "count(DISTINCT source_id)"),
+    ("avg_speed_knots", "avg(speed_knots)"),
+    ("min_speed_knots", "min(speed_knots)"),
+    ("max_speed_knots", "max(speed_knots)"),
+    ("avg_latitude", "avg(latitude)"),
+    ("avg_longitude", "avg(longitude)"),
+    ("distinct_event_timestamps", "count(DISTINCT event_ts)"),
+]
+
+KPI_COMPARISON_SQL = (
+    "WITH w AS (SELECT *, event_ts >= TIMESTAMPTZ '2025-06-22 00:00:00+00' AS cur FROM measurements\n"
+    "           WHERE event_ts >= TIMESTAMPTZ '2025-06-15 00:00:00+00'\n"
+    "             AND event_ts < TIMESTAMPTZ '2025-06-29 00:00:00+00'),\n"
+    "k AS (\n"
+    + "\n  UNION ALL ".join(
+        f"SELECT '{name}' AS measure, CAST({expr} FILTER (WHERE cur) AS DOUBLE) AS current, "
+        f"CAST({expr} FILTER (WHERE NOT cur) AS DOUBLE) AS previous FROM w"
+        for name, expr in _KPI_MEASURES
+    )
+    + ")\nSELECT measure, current, previous, current - previous AS delta,\n"
+    "       CASE WHEN previous <> 0 THEN (current - previous) / previous END AS percent_change\nFROM k\n"
+)
+
+KPI_SPARKLINE_SQL = (
+    "WITH w AS (SELECT *, date_trunc('day', event_ts) AS day FROM measurements\n"
+    "           WHERE event_ts >= TIMESTAMPTZ '2025-06-22 00:00:00+00'\n"
+    "             AND event_ts < TIMESTAMPTZ '2025-06-29 00:00:00+00')\n"
+    + "\nUNION ALL ".join(
+        f"SELECT '{name}' AS measure, day, CAST({expr} AS DOUBLE) AS value FROM w GROUP BY day"
+        for name, expr in _KPI_MEASURES
+    )
+    + "\n"
+)

@@ -72,3 +72,6 @@ def landing_table_stream(spark: SparkSession, folder: str, max_files_per_trigger
         .option("maxFileAge", "3650d")
         .parquet(folder)
     )
+
+
+READ_LANDING_FILES_SQL = "SELECT file_key, size, modified_at, content FROM landing_files"

@@ -30,3 +30,19 @@ def parse_notifications(messages: DataFrame, default_bucket: str = DEFAULT_BUCKE
         body.getField("source_bucket").alias("source_bucket"),
         F.coalesce(is_object & body.getField("file_key").isNotNull(), F.lit(False)).alias("valid"),
     )
+
+
+PARSE_NOTIFICATIONS_SQL = """
+WITH n AS (SELECT message_id, body, coalesce(json_valid(body) AND json_type(body) = 'OBJECT', false) AS obj
+           FROM notifications)
+SELECT message_id,
+       CASE WHEN obj THEN body ->> 'file_key' END AS file_key,
+       CASE WHEN obj THEN body ->> 'source_id' END AS source_id,
+       CASE WHEN obj THEN body ->> 'measurement' END AS measurement,
+       CASE WHEN obj THEN body ->> 'timestamp' END AS timestamp,
+       coalesce(CASE WHEN obj AND json_type(body, '$.size') IN ('BIGINT', 'UBIGINT')
+                     THEN CAST(body ->> 'size' AS BIGINT) END, 0) AS size,
+       coalesce(CASE WHEN obj THEN body ->> 'source_bucket' END, 'telemetry') AS bucket,
+       coalesce(obj AND (body ->> 'file_key') IS NOT NULL, false) AS valid
+FROM n
+"""

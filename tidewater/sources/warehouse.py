@@ -124,3 +124,9 @@ def empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 def distinct_keys(df: DataFrame) -> DataFrame:
     return df.select(F.col("file_key")).distinct()
+
+
+SCAN_MEASUREMENTS_SQL = """
+SELECT file_key, measurement, source_id, event_ts, date, latitude, longitude, speed_knots, recorded_at
+FROM measurements
+"""
