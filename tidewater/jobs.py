@@ -398,3 +398,58 @@ __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "Warehouse", "register_tables", "write_clustered", "ATTEMPTS_SCHEMA", "MEASUREMENT_COLUMNS",
     "NOTIFICATIONS_SCHEMA", "REGISTRY_SCHEMA",
 }]
+
+
+# ---- streams -----------------------------------------------------------------------
+
+def _table_stream(spark: SparkSession, tables: str, name: str, schema, max_files: int = 1) -> DataFrame:
+    """A table under ``tables`` read as a stream of its arriving Parquet files."""
+    return (
+        spark.readStream.schema(schema)
+        .option("pathGlobFilter", f"{name}.parquet")
+        .option("maxFilesPerTrigger", max_files)
+        .option("maxFileAge", "3650d")
+        .parquet(tables)
+    )
+
+
+def stream_records_per_hour(spark: SparkSession, tables: str) -> DataFrame:
+    """Run the hourly count stream over the measurements table until it is drained."""
+    from tidewater.schema import MEASUREMENTS_SCHEMA
+    from tidewater.streaming.live import records_per_hour_stream
+
+    configure(spark)
+    run = work_dir(spark, "stream-hours")
+    query = records_per_hour_stream(
+        _table_stream(spark, tables, "measurements", MEASUREMENTS_SCHEMA), f"{run}/result", f"{run}/checkpoint"
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{run}/result")
+
+
+def stream_active_ships_per_minute(spark: SparkSession, tables: str) -> DataFrame:
+    """Run the ships-per-load-minute stream over the measurements table until it is drained."""
+    from tidewater.schema import MEASUREMENTS_SCHEMA
+    from tidewater.streaming.live import ships_per_minute_stream
+
+    configure(spark)
+    run = work_dir(spark, "stream-minutes")
+    query = ships_per_minute_stream(
+        _table_stream(spark, tables, "measurements", MEASUREMENTS_SCHEMA), f"{run}/result", f"{run}/checkpoint"
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{run}/result")
+
+
+def stream_file_status_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Run the file-status stream over the landing listing until it is drained."""
+    from tidewater.schema import LANDING_SCHEMA
+    from tidewater.streaming.live import file_status_counts_stream, status_counts_total
+
+    configure(spark)
+    wh = _warehouse(spark, tables, "stream-status")
+    query = file_status_counts_stream(
+        spark, _table_stream(spark, tables, "landing_files", LANDING_SCHEMA), wh, wh.root + "/checkpoint"
+    )
+    query.awaitTermination()
+    return status_counts_total(spark, wh)
