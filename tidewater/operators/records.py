@@ -110,7 +110,8 @@ def file_records(files: DataFrame, recorded_at: str | dt.datetime | Column | Non
 
 
 def file_verdicts(records: DataFrame) -> DataFrame:
-    """Per file: status, records, valid, rejected and the latest parseable valid reading time."""
+    """Per file: status, records, valid, rejected and the earliest and latest parseable
+    times of its valid records."""
     keep = [c for c in ("size", "modified_at") if c in records.columns]
     n_records = F.count_if(F.col("position").isNotNull())
     n_valid = F.count_if("valid")
@@ -121,6 +122,7 @@ def file_verdicts(records: DataFrame) -> DataFrame:
         n_valid.alias("valid"),
         *[F.bool_or(f"has_{name}").alias(f"_has_{name}") for name in REQUIRED_FIELDS],
         F.bool_or("has_lat").alias("_any_lat"),
+        F.min(F.when(F.col("valid"), F.col("event_ts"))).alias("min_event_ts"),
         F.max(F.when(F.col("valid"), F.col("event_ts"))).alias("max_event_ts"),
     )
     all_keys = None
@@ -141,6 +143,7 @@ def file_verdicts(records: DataFrame) -> DataFrame:
         "records",
         "valid",
         (F.col("records") - F.col("valid")).alias("rejected"),
+        "min_event_ts",
         "max_event_ts",
     )
 

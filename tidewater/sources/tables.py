@@ -27,3 +27,20 @@ def read_table(spark: SparkSession, root: str, name: str, schema: StructType | N
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(root, name))
+
+
+def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to ``path`` and read it back, cutting its lineage.
+
+    Use a folder on shared storage (under the checkpoint folder): a lost executor then
+    only re-reads files, and later steps never recompute ``df`` from changed inputs.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process created (scratch of a finished run)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
