@@ -53,8 +53,12 @@ def _registry(spark: SparkSession, tables: str) -> DataFrame:
 def _landing(spark: SparkSession, tables: str) -> DataFrame:
     configure(spark)
     files = landing_table(spark, table_path(tables, "landing_files"))
-    # a listing table may sit in few large row groups; spread the bodies over the cores
-    return files.repartition(max(8, spark.sparkContext.defaultParallelism * 2))
+    # a listing table kept in a few large row groups reads as a few partitions; only then
+    # are the bodies spread over the cores (planning only, no job, to find out)
+    wanted = max(8, spark.sparkContext.defaultParallelism * 2)
+    if files.rdd.getNumPartitions() < wanted:
+        files = files.repartition(wanted)
+    return files
 
 
 def _notifications(spark: SparkSession, tables: str) -> DataFrame:

@@ -40,10 +40,15 @@ def fleet_health_daily(m: DataFrame, late_after_s: int = LATE_AFTER_S) -> DataFr
 def duplicate_readings_report(m: DataFrame) -> DataFrame:
     """Merge keys held by two or more rows, with how many distinct full rows they hold.
 
-    Grouping treats NULLs as equal, as the merge does. Identical rows are first folded
-    by a grouping on the full row, with map-side combining; the key-level count follows.
+    Grouping treats NULLs as equal, as the merge does. Rows are hash-partitioned once by
+    the merge key; the fold of identical rows and the per-key count then both run inside
+    those partitions, so the table is shuffled once (merge keys are small groups).
     """
-    full = m.groupBy(*MEASUREMENT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    full = (
+        m.repartition(*MERGE_KEY)
+        .groupBy(*MEASUREMENT_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("copies"))
+    )
     return (
         full.groupBy(*MERGE_KEY)
         .agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
@@ -60,8 +65,12 @@ def ship_silence_gaps(m: DataFrame, min_gap_s: int = 3600, bucket: str = "day")
     bucket; the gap across a bucket boundary joins the last reading of one non-empty
     bucket to the first of the next, found by ordering only the buckets' bounds per ship.
     """
-    ts = m.filter(F.col("event_ts").isNotNull()).select("source_id", "event_ts").distinct()
-    ts = ts.withColumn("bucket", F.date_trunc(bucket, "event_ts"))
+    ts = (
+        m.filter(F.col("event_ts").isNotNull())
+        .select("source_id", "event_ts", F.date_trunc(bucket, "event_ts").alias("bucket"))
+        .repartition("source_id", "bucket")
+        .distinct()
+    )
     within = Window.partitionBy("source_id", "bucket").orderBy("event_ts")
     inner = ts.select(
         "source_id", F.lag("event_ts").over(within).alias("gap_start"), F.col("event_ts").alias("gap_end")
