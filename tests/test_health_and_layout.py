@@ -172,3 +172,18 @@ def test_register_tables_for_sql(spark, sf001):
     summary = {r["table_name"]: r["row_count"] for r in register_tables(spark, Warehouse(root=sf001)).collect()}
     assert summary["measurements"] == spark.read.parquet(f"{sf001}/measurements.parquet").count()
     assert spark.sql("SELECT count(*) FROM processed_files").first()[0] == summary["processed_files"]
+
+
+def test_kpi_comparison_with_an_empty_previous_period(spark, sf001):
+    m = jobs.scan_measurements(spark, sf001)
+    out = {r["measure"]: r for r in metrics.kpi_comparison(m, as_of="2025-06-08 00:00:00", days=7).collect()}
+    assert len(out) == 10
+    con = _duck(sf001)
+    rows, files = con.execute(
+        "SELECT count(*), count(DISTINCT file_key) FROM measurements "
+        "WHERE event_ts >= TIMESTAMPTZ '2025-06-01 00:00:00+00' AND event_ts < TIMESTAMPTZ '2025-06-08 00:00:00+00'"
+    ).fetchone()
+    assert out["total_rows"]["current"] == rows and out["distinct_files"]["current"] == files
+    for name in ("total_rows", "distinct_files", "distinct_sources"):
+        assert out[name]["previous"] == 0.0 and out[name]["percent_change"] is None
+    assert out["avg_speed_knots"]["previous"] is None and out["avg_speed_knots"]["delta"] is None

@@ -11,7 +11,7 @@ from tidewater.schema import KNOWN_MEASUREMENTS
 
 
 def as_of_ts(as_of: str | dt.datetime | None) -> Column:
-    """A reference time as a timestamp literal (session time zone, UTC after configure).
+    """A report time as a timestamp literal (session time zone, UTC after configure).
 
     Kept a literal so comparisons against it are folded and pushed to the Parquet scan.
     ``None`` means the current time.
@@ -24,7 +24,7 @@ def as_of_ts(as_of: str | dt.datetime | None) -> Column:
 
 
 def today(as_of: str | dt.datetime | None) -> Column:
-    """The UTC calendar date of the reference time."""
+    """The UTC calendar date of the report time."""
     return F.to_date(as_of_ts(as_of))
 
 

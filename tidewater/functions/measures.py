@@ -58,18 +58,34 @@ _MEASURE_PARTS: dict[str, tuple[str, str | None]] = {
 }
 
 
-def measure_columns(names: Iterable[str | tuple[str, Column]]) -> list[Column]:
-    """Aggregate columns for named measures; a ``(name, Column)`` pair adds a custom one."""
+def measure_columns(
+    names: Iterable[str | tuple[str, Column]], grouped_by: Iterable[str] = ()
+) -> list[Column]:
+    """Aggregate columns for named measures; a ``(name, Column)`` pair adds a custom one.
+
+    A distinct count of a column the rows are grouped by is 1 (0 for the NULL group); it is
+    written as such, so Spark does not multiply every row for that distinct aggregate.
+    """
+    keys = set(grouped_by)
     out = []
     for item in names:
         if isinstance(item, tuple):
             name, column = item
             out.append(column.alias(name))
+            continue
+        kind, column = _MEASURE_PARTS.get(item, (None, None))
+        if kind == "count_distinct" and column in keys:
+            out.append(F.max(F.col(column).isNotNull().cast("bigint")).alias(item))
         else:
             out.append(MEASURES[item]().alias(item))
     return out
 
 
+def is_count(name: str) -> bool:
+    """Whether a measure counts rows or values (0 over no rows, never NULL)."""
+    return _MEASURE_PARTS[name][0] in ("count", "count_distinct")
+
+
 def filtered_measure(name: str, condition: Column) -> Column:
     """A named measure over only the rows where ``condition`` holds (0 or NULL when none do)."""
     kind, column = _MEASURE_PARTS[name]

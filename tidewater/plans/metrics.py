@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import as_of_ts
-from tidewater.functions.measures import DASHBOARD_MEASURES, filtered_measure, measure_columns
+from tidewater.functions.measures import DASHBOARD_MEASURES, is_count, measure_columns
 
 AsOf = str | dt.datetime | None
 
@@ -71,7 +71,7 @@ def explore(
     keys: list[Column] = [F.col(d) for d in dimensions]
     if grain is not None:
         keys.append(F.date_trunc(grain, F.col(time_column)).alias(_GRAIN_NAMES.get(grain, grain)))
-    out = m.groupBy(*keys).agg(*measure_columns(measures))
+    out = m.groupBy(*keys).agg(*measure_columns(measures, grouped_by=dimensions))
     if order_by is not None:
         out = out.orderBy(*order_by)
     if limit is not None:
@@ -81,11 +81,16 @@ def explore(
 
 def fleet_summary(m: DataFrame, by: Sequence[str] = ("source_id",)) -> DataFrame:
     """Readings, mean and top speed and distinct ships, by ship (or any dimensions)."""
+    unique_ships = (
+        F.max(F.col("source_id").isNotNull().cast("bigint"))
+        if "source_id" in by
+        else F.count_distinct("source_id")
+    )
     return m.groupBy(*by).agg(
         F.count(F.lit(1)).alias("total_events"),
         F.avg("speed_knots").alias("avg_speed"),
         F.max("speed_knots").alias("max_speed"),
-        F.count_distinct("source_id").alias("unique_ships"),
+        unique_ships.alias("unique_ships"),
     )
 
 
@@ -110,41 +115,41 @@ def kpi_comparison(
 ) -> DataFrame:
     """Each measure over ``[as_of - days, as_of)`` against the ``days`` before.
 
-    One pass computes every measure for both periods as filtered aggregates, so an empty
-    period gives 0 counts and NULL means rather than a missing row. Output per measure:
-    current, previous, delta and percent_change (``delta / previous``, NULL when previous
-    is 0 or NULL).
+    One aggregate grouped by period computes every measure for both periods (distinct
+    counts multiply rows once per distinct measure, not once per measure and period);
+    the at most two result rows are then folded per measure. A period without rows gives
+    0 for counts and NULL for means, min and max. Output per measure: current, previous,
+    delta and percent_change (``delta / previous``, NULL when previous is 0 or NULL).
     """
     end = as_of_ts(as_of)
     mid = end - F.expr(f"INTERVAL {int(days)} DAYS")
     start = end - F.expr(f"INTERVAL {2 * int(days)} DAYS")
     window = m.filter((F.col("event_ts") >= start) & (F.col("event_ts") < end))
-    is_current = F.col("event_ts") >= mid
-    aggs = []
-    for name in measures:
-        aggs.append(filtered_measure(name, is_current).cast("double").alias(f"{name}__current"))
-        aggs.append(filtered_measure(name, ~is_current).cast("double").alias(f"{name}__previous"))
-    wide = window.agg(*aggs)
-    stacked = F.inline(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(name).alias("measure"),
-                    F.col(f"{name}__current").alias("current"),
-                    F.col(f"{name}__previous").alias("previous"),
-                )
-                for name in measures
-            ]
-        )
+    period = F.when(F.col("event_ts") >= mid, F.lit("current")).otherwise(F.lit("previous"))
+    per_period = window.groupBy(period.alias("period")).agg(*measure_columns(measures))
+    folded = _fold(per_period, ["period"], list(measures), "measure", "value")
+    both = folded.groupBy("measure").agg(
+        F.max(F.when(F.col("period") == "current", F.col("value"))).alias("current"),
+        F.max(F.when(F.col("period") == "previous", F.col("value"))).alias("previous"),
+    )
+    # every measure gets a row, and counts of an empty period are 0
+    names = F.inline(
+        F.array(*[F.struct(F.lit(n).alias("measure"), F.lit(is_count(n)).alias("_count")) for n in measures])
     )
-    out = wide.select(stacked)
-    delta = F.col("current") - F.col("previous")
+    catalogue = m.sparkSession.range(1).select(names)
+    out = catalogue.join(F.broadcast(both), "measure", "left")
+
+    def filled(c: str):
+        return F.when(F.col("_count"), F.coalesce(F.col(c), F.lit(0.0))).otherwise(F.col(c))
+
+    current, previous = filled("current"), filled("previous")
+    delta = current - previous
     return out.select(
         "measure",
-        "current",
-        "previous",
+        current.alias("current"),
+        previous.alias("previous"),
         delta.alias("delta"),
-        F.when(F.col("previous") != 0, delta / F.col("previous")).alias("percent_change"),
+        F.when(previous != 0, delta / previous).alias("percent_change"),
     )
 
 
