@@ -47,6 +47,16 @@ LANDING_SCHEMA = StructType(
     ]
 )
 
+# Rows of Spark's binary file source, declared so a stream never lists the folder to infer it.
+BINARY_FILE_SCHEMA = StructType(
+    [
+        StructField("path", StringType()),
+        StructField("modificationTime", TimestampType()),
+        StructField("length", LongType()),
+        StructField("content", BinaryType()),
+    ]
+)
+
 NOTIFICATIONS_SCHEMA = StructType(
     [
         StructField("message_id", LongType()),

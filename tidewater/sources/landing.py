@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.schema import LANDING_SCHEMA
+from tidewater.schema import BINARY_FILE_SCHEMA, LANDING_SCHEMA
 
 
 def _qualified(spark: SparkSession, root: str) -> str:
@@ -49,7 +49,7 @@ def landing_stream(
     """
     raw = (
         spark.readStream.format("binaryFile")
-        .schema(spark.read.format("binaryFile").load(root).schema)
+        .schema(BINARY_FILE_SCHEMA)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", glob)
         .option("maxFilesPerTrigger", max_files_per_trigger)
