@@ -396,14 +396,6 @@ def ingest_from_notifications(spark: SparkSession, tables: str, recorded_at: str
     )
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "DataFrame", "SparkSession", "F", "annotations", "lifecycle", "records", "audit", "fleet",
-    "health", "ingest", "metrics", "configure", "work_dir", "landing_table", "table_path",
-    "Warehouse", "register_tables", "write_clustered", "ATTEMPTS_SCHEMA", "MEASUREMENT_COLUMNS",
-    "NOTIFICATIONS_SCHEMA", "REGISTRY_SCHEMA",
-}]
-
-
 # ---- streams -----------------------------------------------------------------------
 
 def _table_stream(spark: SparkSession, tables: str, name: str, schema, max_files: int = 1) -> DataFrame:

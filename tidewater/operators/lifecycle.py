@@ -18,6 +18,11 @@ from tidewater.schema import BYTES_PER_RECORD, ROWS_PER_PARTITION
 RETRY_MAX = 3
 
 
+def registered_keys(registry: DataFrame) -> DataFrame:
+    """Distinct registered keys; copies of a key fold map-side before any shuffle."""
+    return registry.select("file_key").distinct()
+
+
 def skip_processed(files: DataFrame, registry: DataFrame | None) -> DataFrame:
     """Files whose key is not registered (exact bytes); no registry means nothing is registered.
 
@@ -26,12 +31,12 @@ def skip_processed(files: DataFrame, registry: DataFrame | None) -> DataFrame:
     """
     if registry is None:
         return files
-    return files.join(registry.select("file_key"), "file_key", "left_anti")
+    return files.join(registered_keys(registry), "file_key", "left_anti")
 
 
 def purge_committed(listing: DataFrame, registry: DataFrame) -> DataFrame:
     """Landing files that may be deleted because their key is registered; one row per file."""
-    return listing.join(registry.select("file_key"), "file_key", "left_semi").select("file_key", "size")
+    return listing.join(registered_keys(registry), "file_key", "left_semi").select("file_key", "size")
 
 
 def expire_landing(listing: DataFrame, as_of: str | dt.datetime | None = None, ttl_days: int = 1) -> DataFrame:

@@ -40,15 +40,12 @@ def fleet_health_daily(m: DataFrame, late_after_s: int = LATE_AFTER_S) -> DataFr
 def duplicate_readings_report(m: DataFrame) -> DataFrame:
     """Merge keys held by two or more rows, with how many distinct full rows they hold.
 
-    Grouping treats NULLs as equal, as the merge does. Rows are hash-partitioned once by
-    the merge key; the fold of identical rows and the per-key count then both run inside
-    those partitions, so the table is shuffled once (merge keys are small groups).
+    Grouping treats NULLs as equal, as the merge does. Two grouped aggregates, both with
+    map-side combining: identical rows fold into one row with a count before any shuffle,
+    and each key's distinct rows fold again before the second, so neither a pile of copies
+    nor a key holding many rows ever lands whole in one task.
     """
-    full = (
-        m.repartition(*MERGE_KEY)
-        .groupBy(*MEASUREMENT_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("copies"))
-    )
+    full = m.groupBy(*MEASUREMENT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     return (
         full.groupBy(*MERGE_KEY)
         .agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
@@ -57,19 +54,20 @@ def duplicate_readings_report(m: DataFrame) -> DataFrame:
     )
 
 
-def ship_silence_gaps(m: DataFrame, min_gap_s: int = 3600, bucket: str = "day") -> DataFrame:
+def ship_silence_gaps(m: DataFrame, min_gap_s: int = 3600, bucket: str = "hour") -> DataFrame:
     """Consecutive distinct reading times of a ship more than ``min_gap_s`` apart.
 
     A ship can hold a large share of the rows, so readings are not ordered per ship in
-    one task. They are ordered per (ship, ``bucket``), which finds the gaps inside each
-    bucket; the gap across a bucket boundary joins the last reading of one non-empty
-    bucket to the first of the next, found by ordering only the buckets' bounds per ship.
+    one task. Copies fold first (a distinct with map-side combining), then readings are
+    ordered per (ship, ``bucket``), which finds the gaps inside each bucket; the gap across
+    a bucket boundary joins the last reading of one non-empty bucket to the first of the
+    next, found by ordering only the buckets' bounds per ship (one row per ship and hour).
     """
     ts = (
         m.filter(F.col("event_ts").isNotNull())
-        .select("source_id", "event_ts", F.date_trunc(bucket, "event_ts").alias("bucket"))
-        .repartition("source_id", "bucket")
+        .select("source_id", "event_ts")
         .distinct()
+        .withColumn("bucket", F.date_trunc(bucket, "event_ts"))
     )
     within = Window.partitionBy("source_id", "bucket").orderBy("event_ts")
     inner = ts.select(

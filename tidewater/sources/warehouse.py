@@ -30,11 +30,15 @@ def write_clustered(rows: DataFrame, path: str, partitions: int, mode: str = "ap
 
     Range partitioning gives every output file a disjoint slice of that order, and sorting
     within it makes Parquet row-group min/max statistics tight, so time and ship filters
-    skip whole row groups and files. NULL event times sort first.
+    skip whole row groups and files. NULL event times sort first. A row id is the last
+    range key, so a pile of identical ``(event_ts, source_id)`` values can still be split
+    over several files (whose time ranges then touch) instead of landing in one task.
     """
     (
-        rows.repartitionByRange(max(1, int(partitions)), "event_ts", "source_id")
+        rows.withColumn("_row", F.monotonically_increasing_id())
+        .repartitionByRange(max(1, int(partitions)), "event_ts", "source_id", "_row")
         .sortWithinPartitions("event_ts", "source_id")
+        .drop("_row")
         .write.mode(mode)
         .parquet(path)
     )
