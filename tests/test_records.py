@@ -70,6 +70,10 @@ CASES = {
     b' {"source_id": "s ", "measurement": "gps", "timestamp": "06/29/2025 12:00", "values": {"lat": 2.0, "lon": 1.0, "speed_knots": 0.5}},'
     b' {"measurement": "gps", "timestamp": "2025-06-30T10:00:00.250Z", "values": {"lat": 2.0}}]',
     "a/key with space.json": b"[" + GOOD + b"]",
+    "a/two_arrays.json": b"[" + GOOD + b"]\n[" + GOOD + b"]",
+    "a/trailing.json": b"[" + GOOD + b"] trailing bytes",
+    "a/array_of_numbers.json": b"[1, 2, null]",
+    "a/null.json": b"null",
 }
 
 
@@ -84,6 +88,9 @@ def test_made_up_edge_cases(spark):
     assert got["a/no_lat.json"][0] == "failed"
     assert got["a/values_text.json"][0] == "failed"
     assert got["a/mixed.json"] == ("ok", 3, 2)
+    assert got["a/two_arrays.json"][0] == "unreadable"
+    assert got["a/trailing.json"][0] == "unreadable"
+    assert got["a/array_of_numbers.json"] == ("schema_mismatch", 3, 0)
 
     rows = {(r["source_id"], r["event_ts"]): r for r in flatten_records(files, LOAD).collect()}
     offset = rows[("s", dt.datetime(2025, 6, 30, 4, 30))]

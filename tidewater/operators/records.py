@@ -42,12 +42,20 @@ _UNREADABLE = "\u0000unreadable"
 
 
 def record_texts(content: Column) -> Column:
-    """The JSON text of each record of a raw body, or NULL when the body is unreadable."""
-    body = content.cast("string")
-    as_array = F.from_json(body, "array<string>")
-    wrapped = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>")
+    """The JSON text of each record of a raw body, or NULL when the body is unreadable.
+
+    The JSON parser stops after the first value and ignores what follows, so a body is
+    wrapped in brackets: ``[`` + body + ``]`` parses as a one-element array exactly when
+    the body is one JSON value (two concatenated arrays, newline-delimited objects or
+    trailing bytes make it invalid). Parsed as an array of arrays, that wrapper yields an
+    array body's records in one pass; a lone object is the one-record case.
+    """
+    wrapped = F.concat(F.lit("["), content.cast("string"), F.lit("]"))
+    nested = F.from_json(wrapped, "array<array<string>>")
+    as_array = F.when(F.size(nested) == 1, F.element_at(nested, 1))
+    single = F.from_json(wrapped, "array<string>")
     lone_object = F.when(
-        (F.size(wrapped) == 1) & F.json_object_keys(F.element_at(wrapped, 1)).isNotNull(), wrapped
+        (F.size(single) == 1) & F.json_object_keys(F.element_at(single, 1)).isNotNull(), single
     )
     return F.coalesce(as_array, lone_object)
 
@@ -56,13 +64,20 @@ def _true(c: Column) -> Column:
     return F.coalesce(c, F.lit(False))
 
 
-def file_records(files: DataFrame, recorded_at: str | dt.datetime | Column | None = None) -> DataFrame:
+def file_records(
+    files: DataFrame,
+    recorded_at: str | dt.datetime | Column | None = None,
+    spread: int | None = None,
+) -> DataFrame:
     """One row per record of every file, with its checks and its flattened reading.
 
     An unreadable file gives one row with ``unreadable`` true, an empty array one row with
     NULL ``position``. Columns: file_key, [size, modified_at], unreadable, position, record,
     has_<field> for each required field, valid, has_lat, and the nine reading columns
     (reading file_key is the file's key).
+
+    A file's records all come out of one task. For batches holding large files, ``spread``
+    deals the record texts round-robin over that many partitions before they are parsed.
     """
     stamp = recorded_at if isinstance(recorded_at, Column) else as_of_ts(recorded_at)
     keep = [c for c in ("size", "modified_at") if c in files.columns]
@@ -70,6 +85,8 @@ def file_records(files: DataFrame, recorded_at: str | dt.datetime | Column | Non
     exploded = files.select(
         "file_key", *keep, F.posexplode_outer(texts).alias("position", "record")
     )
+    if spread:
+        exploded = exploded.repartition(int(spread))
     unreadable = _true(F.col("record") == _UNREADABLE)
     parsed = exploded.select(
         "file_key",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.operators.records import file_records, file_verdicts
+from tidewater.sources.tables import path_exists
 from tidewater.sources.warehouse import Warehouse
 
 
@@ -66,23 +67,18 @@ def file_status_counts_stream(
     """Landing files per validation status as files arrive.
 
     A micro-batch holds whole files, so each batch classifies its files with the batch
-    rules and appends its per-status counts, tagged with the batch id, to
-    ``status_counts``; a replayed batch first finds its id there and writes nothing.
-    ``status_counts_total`` reads the running totals.
+    rules and writes its per-status counts to its own folder ``status_counts/batch_id=N``;
+    a replayed batch finds its folder and writes nothing, a check that costs the same on
+    the millionth batch as on the first. ``status_counts_total`` reads the running totals.
     """
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        done = warehouse.table(session, "status_counts")
-        if done is not None and done.filter(F.col("batch_id") == batch_id).limit(1).count() > 0:
+        target = f"{warehouse.path('status_counts')}/batch_id={batch_id}"
+        if path_exists(session, target):
             return
-        counts = (
-            file_verdicts(file_records(batch))
-            .groupBy("status")
-            .agg(F.count(F.lit(1)).alias("files"))
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        )
-        warehouse.append(counts, "status_counts")
+        counts = file_verdicts(file_records(batch)).groupBy("status").agg(F.count(F.lit(1)).alias("files"))
+        counts.write.parquet(target)
 
     writer = landing.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
     if available_now:
