@@ -209,6 +209,10 @@ def ship_silence_gaps(spark: SparkSession, tables: str) -> DataFrame:
     return health.ship_silence_gaps(_m(spark, tables))
 
 
+def reading_quality_by_ship(spark: SparkSession, tables: str) -> DataFrame:
+    return health.reading_quality_by_ship(_m(spark, tables))
+
+
 def approx_active_ships_per_day(spark: SparkSession, tables: str) -> DataFrame:
     return health.approx_active_ships_per_day(_m(spark, tables))
 

@@ -125,6 +125,42 @@ def approx_lag_quantiles(m: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
+MAX_PLAUSIBLE_KNOTS = 50.0
+
+
+def reading_quality_by_ship(m: DataFrame, max_knots: float = MAX_PLAUSIBLE_KNOTS) -> DataFrame:
+    """Per ship: rows and how many carry each kind of suspect value.
+
+    null_time (unparsed timestamp), null_position (latitude or longitude missing),
+    zero_position (exactly 0, 0), out_of_range (|latitude| > 90 or |longitude| > 180),
+    null_speed, excessive_speed (above ``max_knots``), and loaded_before_reading
+    (``recorded_at`` earlier than ``event_ts``). One grouped aggregate with map-side combining.
+    """
+    lat, lon, speed = F.col("latitude"), F.col("longitude"), F.col("speed_knots")
+    return m.groupBy("source_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("event_ts").isNull()).alias("null_time"),
+        F.count_if(lat.isNull() | lon.isNull()).alias("null_position"),
+        F.count_if((lat == 0) & (lon == 0)).alias("zero_position"),
+        F.count_if((F.abs(lat) > 90) | (F.abs(lon) > 180)).alias("out_of_range"),
+        F.count_if(speed.isNull()).alias("null_speed"),
+        F.count_if(speed > max_knots).alias("excessive_speed"),
+        F.count_if(F.col("recorded_at") < F.col("event_ts")).alias("loaded_before_reading"),
+    )
+
+
+READING_QUALITY_BY_SHIP_SQL = """
+SELECT source_id, count(*) AS rows,
+       count(*) FILTER (WHERE event_ts IS NULL) AS null_time,
+       count(*) FILTER (WHERE latitude IS NULL OR longitude IS NULL) AS null_position,
+       count(*) FILTER (WHERE latitude = 0 AND longitude = 0) AS zero_position,
+       count(*) FILTER (WHERE abs(latitude) > 90 OR abs(longitude) > 180) AS out_of_range,
+       count(*) FILTER (WHERE speed_knots IS NULL) AS null_speed,
+       count(*) FILTER (WHERE speed_knots > 50) AS excessive_speed,
+       count(*) FILTER (WHERE recorded_at < event_ts) AS loaded_before_reading
+FROM measurements GROUP BY source_id
+"""
+
 FLEET_HEALTH_DAILY_SQL = """
 SELECT CAST(recorded_at AS DATE) AS load_date, count(*) AS rows,
        count(DISTINCT source_id) AS ships, count(DISTINCT file_key) AS files,
