@@ -13,16 +13,10 @@ given tables, and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidewater.operators import lifecycle, records
 from tidewater.plans import audit, fleet, health, ingest, metrics
-from tidewater.schema import (
-    ATTEMPTS_SCHEMA,
-    MEASUREMENT_COLUMNS,
-    NOTIFICATIONS_SCHEMA,
-    REGISTRY_SCHEMA,
-)
+from tidewater.schema import ATTEMPTS_SCHEMA, NOTIFICATIONS_SCHEMA, REGISTRY_SCHEMA
 from tidewater.session import configure, work_dir
 from tidewater.sources.landing import landing_table
 from tidewater.sources.notifications import parse_notifications as _parse_notifications
@@ -34,7 +28,7 @@ from tidewater.sources.warehouse import (
     write_clustered,
 )
 
-# Reference times of the standing reports.
+# Report times of the standing reports, and the load time stamped by the ingest jobs.
 DAILY_AS_OF = "2025-06-30 12:00:00"
 MONTHLY_AS_OF = "2025-07-10 12:00:00"
 KPI_AS_OF = "2025-06-29 00:00:00"
