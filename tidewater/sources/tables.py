@@ -36,7 +36,8 @@ def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     only re-reads files, and later steps never recompute ``df`` from changed inputs.
     """
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    # the schema is known: reading it back needs no footer inference
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def remove_path(spark: SparkSession, path: str) -> None:
