@@ -25,6 +25,7 @@ def _duck(folder):
 
 
 def test_exact_quantiles_with_a_hot_group(spark):
+    # made-up values: one group holds almost all rows
     rng = np.random.default_rng(7)
     hot = rng.integers(0, 5000, 30000)
     rows = [("hot", int(v)) for v in hot] + [("cold", int(v)) for v in rng.integers(-50, 50, 101)] + [("one", 9)]
@@ -93,6 +94,7 @@ def test_approximate_lag_quantiles_rank_error(spark, odd):
 
 
 def test_silence_gaps_across_day_boundaries(spark):
+    # made-up readings of two ships around midnight
     t0 = dt.datetime(2025, 6, 1, 22, 0)
     times = [t0, t0 + dt.timedelta(minutes=30), t0 + dt.timedelta(hours=3),  # gap crossing midnight
              t0 + dt.timedelta(hours=3), t0 + dt.timedelta(hours=30), t0 + dt.timedelta(hours=31)]
