@@ -189,3 +189,19 @@ def test_kpi_comparison_with_an_empty_previous_period(spark, sf001):
     for name in ("total_rows", "distinct_files", "distinct_sources"):
         assert out[name]["previous"] == 0.0 and out[name]["percent_change"] is None
     assert out["avg_speed_knots"]["previous"] is None and out["avg_speed_knots"]["delta"] is None
+
+
+def test_daily_distance_across_hours_and_copies(spark):
+    # made-up track: one ship sailing due north 0.01 degree per minute over midnight,
+    # each reading stored twice, plus a jump of 5 degrees in one minute
+    t0 = dt.datetime(2025, 6, 1, 23, 50)
+    track = [(t0 + dt.timedelta(minutes=i), 10.0 + 0.01 * i) for i in range(20)]
+    track.append((t0 + dt.timedelta(minutes=20), 15.2))
+    rows = [("f", "gps", "s", t, None, lat, 30.0, 5.0, t) for t, lat in track for _ in range(2)]
+    got = {r["day"].date(): r for r in health.ship_daily_distance(spark.createDataFrame(rows, MEASUREMENTS_SCHEMA)).collect()}
+    nm_per_leg = 2 * health.EARTH_RADIUS_NM * math.asin(math.sin(math.radians(0.01) / 2))
+    first, second = got[dt.date(2025, 6, 1)], got[dt.date(2025, 6, 2)]
+    assert (first["legs"], second["legs"]) == (9, 11)
+    assert math.isclose(first["distance_nm"], round(9 * nm_per_leg, 3), abs_tol=2e-3)
+    assert (first["jumps"], second["jumps"]) == (0, 1)
+    assert math.isclose(first["max_implied_knots"], round(nm_per_leg * 60, 2), abs_tol=0.02)

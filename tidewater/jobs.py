@@ -207,6 +207,10 @@ def reading_quality_by_ship(spark: SparkSession, tables: str) -> DataFrame:
     return health.reading_quality_by_ship(_m(spark, tables))
 
 
+def ship_daily_distance(spark: SparkSession, tables: str) -> DataFrame:
+    return health.ship_daily_distance(_m(spark, tables))
+
+
 def approx_active_ships_per_day(spark: SparkSession, tables: str) -> DataFrame:
     return health.approx_active_ships_per_day(_m(spark, tables))
 

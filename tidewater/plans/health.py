@@ -127,6 +127,85 @@ def approx_lag_quantiles(m: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 MAX_PLAUSIBLE_KNOTS = 50.0
 
+# Mean earth radius in nautical miles, for great-circle distances.
+EARTH_RADIUS_NM = 3440.065
+
+
+def _great_circle_nm(lat0, lon0, lat1, lon1):
+    """Haversine distance in nautical miles between two positions given in degrees."""
+    phi0, phi1 = F.radians(lat0), F.radians(lat1)
+    half_dphi = (phi1 - phi0) / 2
+    half_dlambda = (F.radians(lon1) - F.radians(lon0)) / 2
+    a = F.pow(F.sin(half_dphi), 2) + F.cos(phi0) * F.cos(phi1) * F.pow(F.sin(half_dlambda), 2)
+    return F.lit(2 * EARTH_RADIUS_NM) * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
+
+
+def ship_daily_distance(m: DataFrame, max_knots: float = MAX_PLAUSIBLE_KNOTS, bucket: str = "hour") -> DataFrame:
+    """Distance sailed per ship and UTC day, from consecutive positions.
+
+    Positions are the mean latitude and longitude of a ship's readings at each distinct
+    event time (copies fold map-side first). A leg joins two consecutive positions and
+    counts on the day of its later reading: legs, distance_nm (great circle, 3 places),
+    jumps (legs implying more than ``max_knots``) and max_implied_knots (2 places; legs of
+    zero duration are left out of it). Positions are ordered per (ship, ``bucket``) and the
+    legs across bucket boundaries come from ordering only each bucket's first and last
+    position per ship, so no ship's track is ever ordered in one task.
+    """
+    pos = (
+        m.filter(F.col("event_ts").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+        .groupBy("source_id", "event_ts")
+        .agg(F.avg("latitude").alias("lat"), F.avg("longitude").alias("lon"))
+        .withColumn("bucket", F.date_trunc(bucket, "event_ts"))
+    )
+    point = F.struct(F.col("event_ts").alias("t"), "lat", "lon")
+    within = Window.partitionBy("source_id", "bucket").orderBy("event_ts")
+    inner = pos.select("source_id", F.lag(point).over(within).alias("p0"), point.alias("p1"))
+    ends = pos.groupBy("source_id", "bucket").agg(
+        F.min_by(point, F.col("event_ts")).alias("first"), F.max_by(point, F.col("event_ts")).alias("last")
+    )
+    across = ends.select(
+        "source_id",
+        F.lag("last").over(Window.partitionBy("source_id").orderBy("bucket")).alias("p0"),
+        F.col("first").alias("p1"),
+    )
+    legs = inner.unionByName(across).filter(F.col("p0").isNotNull())
+    nm = _great_circle_nm(F.col("p0.lat"), F.col("p0.lon"), F.col("p1.lat"), F.col("p1.lon"))
+    hours = (F.col("p1.t").cast("double") - F.col("p0.t").cast("double")) / 3600.0
+    speed = F.when(hours > 0, nm / hours)
+    return (
+        legs.select("source_id", F.date_trunc("day", "p1.t").alias("day"), nm.alias("nm"), speed.alias("knots"))
+        .groupBy("source_id", "day")
+        .agg(
+            F.count(F.lit(1)).alias("legs"),
+            F.round(F.sum("nm"), 3).alias("distance_nm"),
+            F.count_if(F.col("knots") > max_knots).alias("jumps"),
+            F.round(F.max("knots"), 2).alias("max_implied_knots"),
+        )
+    )
+
+
+SHIP_DAILY_DISTANCE_SQL = """
+WITH pos AS (
+  SELECT source_id, event_ts, avg(latitude) AS lat, avg(longitude) AS lon FROM measurements
+  WHERE event_ts IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+  GROUP BY source_id, event_ts),
+legs AS (
+  SELECT source_id, event_ts AS t1, lat AS lat1, lon AS lon1,
+         lag(event_ts) OVER w AS t0, lag(lat) OVER w AS lat0, lag(lon) OVER w AS lon0
+  FROM pos WINDOW w AS (PARTITION BY source_id ORDER BY event_ts)),
+d AS (
+  SELECT source_id, date_trunc('day', t1) AS day,
+         2 * 3440.065 * asin(sqrt(least(1.0,
+           pow(sin((radians(lat1) - radians(lat0)) / 2), 2)
+           + cos(radians(lat0)) * cos(radians(lat1)) * pow(sin((radians(lon1) - radians(lon0)) / 2), 2)))) AS nm,
+         (epoch(t1) - epoch(t0)) / 3600.0 AS hours
+  FROM legs WHERE t0 IS NOT NULL)
+SELECT source_id, day, count(*) AS legs, round(sum(nm), 3) AS distance_nm,
+       count(*) FILTER (WHERE hours > 0 AND nm / hours > 50) AS jumps,
+       round(max(CASE WHEN hours > 0 THEN nm / hours END), 2) AS max_implied_knots
+FROM d GROUP BY source_id, day
+"""
+
 
 def reading_quality_by_ship(m: DataFrame, max_knots: float = MAX_PLAUSIBLE_KNOTS) -> DataFrame:
     """Per ship: rows and how many carry each kind of suspect value.
