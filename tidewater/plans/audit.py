@@ -5,6 +5,7 @@ file sizes and schema. Each returns one row with its figures and a ``passed`` ve
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -160,7 +161,8 @@ def audit_report(
     """All six audits as rows (check, passed, detail, n_passed); a check that raises fails.
 
     Each audit is one small aggregate; its single row is fetched so that an error in one
-    check becomes a failed row instead of failing the report.
+    check becomes a failed row instead of failing the report. The six are independent, so
+    they are submitted together from a few driver threads and share the executors.
     """
     checks = [
         ("latency", lambda: audit_latency(m, as_of)),
@@ -170,15 +172,18 @@ def audit_report(
         ("file_sizes", lambda: audit_file_sizes(spark, table_path)),
         ("schema", lambda: audit_schema(spark, table_columns)),
     ]
-    rows = []
-    for name, build in checks:
+    def run(check) -> tuple[str, bool, str]:
+        name, build = check
         try:
             row = build().first().asDict()
             passed = bool(row.pop("passed"))
             detail = ", ".join(f"{k}={v}" for k, v in row.items())
         except Exception as exc:  # a failing check is reported, not raised
             passed, detail = False, f"error: {type(exc).__name__}: {str(exc)[:200]}"
-        rows.append((name, passed, detail))
+        return name, passed, detail
+
+    with ThreadPoolExecutor(max_workers=len(checks)) as pool:
+        rows = list(pool.map(run, checks))
     n_passed = sum(1 for _, p, _ in rows if p)
     return spark.createDataFrame(
         [(c, p, d, n_passed) for c, p, d in rows],
