@@ -120,17 +120,3 @@ def register_tables(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
         "SELECT 'measurements' AS table_name, count(*) AS row_count FROM measurements "
         "UNION ALL SELECT 'processed_files', count(*) FROM processed_files"
     )
-
-
-def empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:
-    return spark.createDataFrame([], df.schema)
-
-
-def distinct_keys(df: DataFrame) -> DataFrame:
-    return df.select(F.col("file_key")).distinct()
-
-
-SCAN_MEASUREMENTS_SQL = """
-SELECT file_key, measurement, source_id, event_ts, date, latitude, longitude, speed_knots, recorded_at
-FROM measurements
-"""
