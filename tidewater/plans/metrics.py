@@ -179,15 +179,12 @@ def _by_day(m: DataFrame) -> DataFrame:
     )
 
 
-def daily_volume(m: DataFrame, limit: int = 500) -> DataFrame:
-    """Rows and mean speed per UTC event day, the ``limit`` earliest days."""
-    return (
-        _by_day(m)
-        .groupBy("day")
-        .agg(F.count(F.lit(1)).alias("rows"), F.avg("speed_knots").alias("avg_speed"))
-        .orderBy("day")
-        .limit(limit)
-    )
+def daily_volume(m: DataFrame, limit: int = 500, with_speed: bool = True) -> DataFrame:
+    """Rows (and mean speed) per UTC event day, the ``limit`` earliest days."""
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    if with_speed:
+        aggs.append(F.avg("speed_knots").alias("avg_speed"))
+    return _by_day(m).groupBy("day").agg(*aggs).orderBy("day").limit(limit)
 
 
 def daily_speed_stats(m: DataFrame, limit: int = 500) -> DataFrame:
@@ -290,12 +287,13 @@ def round_bin_width(lo: float, hi: float, max_bins: int = 30) -> float:
 
 
 def speed_histogram(
-    m: DataFrame, by: Sequence[str] = ("source_id",), max_bins: int = 30
+    m: DataFrame, by: Sequence[str] = ("source_id",), max_bins: int = 30, limit: int | None = None
 ) -> DataFrame:
     """Histogram of mean speed per group (per ship by default) in round-width bins.
 
     NULL and NaN means are dropped. The bin width comes from the values' minimum and
-    maximum, fetched as two scalars; bins are ``floor(x / w) * w``.
+    maximum, fetched as two scalars; bins are ``floor(x / w) * w``. ``limit`` caps the
+    number of bins returned, lowest first.
     """
     values = (
         m.groupBy(*by)
@@ -305,12 +303,13 @@ def speed_histogram(
     bounds = values.agg(F.min("x").alias("lo"), F.max("x").alias("hi")).first()
     width = round_bin_width(bounds["lo"], bounds["hi"], max_bins) if bounds["lo"] is not None else 1.0
     start = F.floor(F.col("x") / F.lit(width)) * F.lit(width)
-    return (
+    out = (
         values.groupBy(start.alias("bin_start"))
         .agg(F.count(F.lit(1)).alias("ships"))
         .select("bin_start", (F.col("bin_start") + F.lit(width)).alias("bin_end"), "ships")
         .orderBy("bin_start")
     )
+    return out if limit is None else out.limit(limit)
 
 
 _TEN_MEASURES_SQL = """
