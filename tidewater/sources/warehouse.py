@@ -120,3 +120,9 @@ def register_tables(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
         "SELECT 'measurements' AS table_name, count(*) AS row_count FROM measurements "
         "UNION ALL SELECT 'processed_files', count(*) FROM processed_files"
     )
+
+
+SCAN_MEASUREMENTS_SQL = """
+SELECT file_key, measurement, source_id, event_ts, date, latitude, longitude, speed_knots, recorded_at
+FROM measurements
+"""
