@@ -286,27 +286,42 @@ def round_bin_width(lo: float, hi: float, max_bins: int = 30) -> float:
         exponent += 1
 
 
+def round_bin_width_column(lo: Column, hi: Column, max_bins: int = 30) -> Column:
+    """``round_bin_width`` as a column expression over the bounds."""
+    span = hi - lo
+    base = F.floor(F.log10(span / F.lit(float(max_bins)))) - 1
+    candidates = [
+        F.lit(float(mult)) * F.pow(F.lit(10.0), base + step) for step in range(3) for mult in (1, 2, 5)
+    ]
+    width = F.coalesce(*[F.when(span / w <= F.lit(float(max_bins)), w) for w in candidates])
+    return F.when(span > 0, width).otherwise(F.lit(1.0))
+
+
 def speed_histogram(
     m: DataFrame, by: Sequence[str] = ("source_id",), max_bins: int = 30, limit: int | None = None
 ) -> DataFrame:
     """Histogram of mean speed per group (per ship by default) in round-width bins.
 
     NULL and NaN means are dropped. The bin width comes from the values' minimum and
-    maximum, fetched as two scalars; bins are ``floor(x / w) * w``. ``limit`` caps the
-    number of bins returned, lowest first.
+    maximum; the one-row bounds are broadcast to every value, and the aggregation feeding
+    both sides is the same exchange, so the table is scanned once. Bins are
+    ``floor(x / w) * w``. ``limit`` caps the number of bins returned, lowest first.
     """
     values = (
         m.groupBy(*by)
         .agg(F.avg("speed_knots").alias("x"))
         .filter(F.col("x").isNotNull() & ~F.isnan("x"))
     )
-    bounds = values.agg(F.min("x").alias("lo"), F.max("x").alias("hi")).first()
-    width = round_bin_width(bounds["lo"], bounds["hi"], max_bins) if bounds["lo"] is not None else 1.0
-    start = F.floor(F.col("x") / F.lit(width)) * F.lit(width)
+    bounds = values.agg(
+        round_bin_width_column(F.min("x"), F.max("x"), max_bins).alias("w")
+    )
+    # attach the single bounds row to every value
+    binned = values.join(F.broadcast(bounds), how="cross")
+    start = F.floor(F.col("x") / F.col("w")) * F.col("w")
     out = (
-        values.groupBy(start.alias("bin_start"))
+        binned.groupBy(start.alias("bin_start"), F.col("w"))
         .agg(F.count(F.lit(1)).alias("ships"))
-        .select("bin_start", (F.col("bin_start") + F.lit(width)).alias("bin_end"), "ships")
+        .select("bin_start", (F.col("bin_start") + F.col("w")).alias("bin_end"), "ships")
         .orderBy("bin_start")
     )
     return out if limit is None else out.limit(limit)
