@@ -205,3 +205,13 @@ def test_daily_distance_across_hours_and_copies(spark):
     assert math.isclose(first["distance_nm"], round(9 * nm_per_leg, 3), abs_tol=2e-3)
     assert (first["jumps"], second["jumps"]) == (0, 1)
     assert math.isclose(first["max_implied_knots"], round(nm_per_leg * 60, 2), abs_tol=0.02)
+
+
+def test_dashboard_variants(spark, sf001):
+    m = jobs.scan_measurements(spark, sf001)
+    volume = metrics.daily_volume(m, with_speed=False)
+    assert volume.columns == ["day", "rows"]
+    full = metrics.speed_histogram(m)
+    capped = metrics.speed_histogram(m, limit=2).collect()
+    assert [tuple(r) for r in capped] == [tuple(r) for r in full.collect()[:2]]
+    assert metrics.top_sources(m, k=10, with_speed=False).columns == ["source_id", "records"]
