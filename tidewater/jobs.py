@@ -16,7 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import lifecycle, records
 from tidewater.plans import audit, fleet, health, ingest, metrics
-from tidewater.schema import ATTEMPTS_SCHEMA, NOTIFICATIONS_SCHEMA, REGISTRY_SCHEMA
+from tidewater.schema import (
+    ATTEMPTS_SCHEMA,
+    LANDING_SCHEMA,
+    MEASUREMENTS_SCHEMA,
+    NOTIFICATIONS_SCHEMA,
+    REGISTRY_SCHEMA,
+)
 from tidewater.session import configure, work_dir
 from tidewater.sources.landing import landing_table
 from tidewater.sources.notifications import parse_notifications as _parse_notifications
@@ -27,6 +33,12 @@ from tidewater.sources.warehouse import (
     scan_measurements as _scan,
     write_clustered,
 )
+from tidewater.streaming.live import (
+    file_status_counts_stream,
+    records_per_hour_stream,
+    ships_per_minute_stream,
+    status_counts_total,
+)
 
 # Report times of the standing reports, and the load time stamped by the ingest jobs.
 DAILY_AS_OF = "2025-06-30 12:00:00"
@@ -413,9 +425,6 @@ def _table_stream(spark: SparkSession, tables: str, name: str, schema, max_files
 
 def stream_records_per_hour(spark: SparkSession, tables: str) -> DataFrame:
     """Run the hourly count stream over the measurements table until it is drained."""
-    from tidewater.schema import MEASUREMENTS_SCHEMA
-    from tidewater.streaming.live import records_per_hour_stream
-
     configure(spark)
     run = work_dir(spark, "stream-hours")
     query = records_per_hour_stream(
@@ -427,9 +436,6 @@ def stream_records_per_hour(spark: SparkSession, tables: str) -> DataFrame:
 
 def stream_active_ships_per_minute(spark: SparkSession, tables: str) -> DataFrame:
     """Run the ships-per-load-minute stream over the measurements table until it is drained."""
-    from tidewater.schema import MEASUREMENTS_SCHEMA
-    from tidewater.streaming.live import ships_per_minute_stream
-
     configure(spark)
     run = work_dir(spark, "stream-minutes")
     query = ships_per_minute_stream(
@@ -441,9 +447,6 @@ def stream_active_ships_per_minute(spark: SparkSession, tables: str) -> DataFram
 
 def stream_file_status_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Run the file-status stream over the landing listing until it is drained."""
-    from tidewater.schema import LANDING_SCHEMA
-    from tidewater.streaming.live import file_status_counts_stream, status_counts_total
-
     configure(spark)
     wh = _warehouse(spark, tables, "stream-status")
     query = file_status_counts_stream(
