@@ -30,11 +30,11 @@ def _listing(folder):
 @pytest.mark.parametrize("which", ["odd", "sf001"])
 def test_verdicts_match_rules(spark, request, which):
     folder = request.getfixturevalue(which)
-    got = {
-        r["file_key"]: (r["status"], r["records"], r["valid"])
-        for r in classify_files(landing_table(spark, f"{folder}/landing_files.parquet")).collect()
-    }
-    want = {k: brute.verdict(bytes(c)) for k, c in _listing(folder)}
+    rows = classify_files(landing_table(spark, f"{folder}/landing_files.parquet")).collect()
+    listing = _listing(folder)
+    assert len(rows) == len(listing)  # every listed file gets exactly one status
+    got = {r["file_key"]: (r["status"], r["records"], r["valid"]) for r in rows}
+    want = {k: brute.verdict(bytes(c)) for k, c in listing}
     assert got == want
 
 
