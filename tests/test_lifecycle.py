@@ -16,7 +16,8 @@ def test_orphan_messages_round_trip(spark):
     )
     registry = spark.createDataFrame([("ship-03/odd key with space.json",)], "file_key string")
     bodies = {r["file_key"]: json.loads(r["body"]) for r in lifecycle.orphan_messages(
-        lifecycle.reconcile_orphans(listing, registry)).collect()}
+        lifecycle.reconcile_orphans(listing, registry), "2025-06-30 12:00:00").collect()}
+    assert {b.pop("timestamp") for b in bodies.values()} == {"2025-06-30T12:00:00.000000Z"}
     assert bodies == {
         "ship-01/ship-01_gps_20250630T000000Z_0a1b2c3d.json": {
             "file_key": "ship-01/ship-01_gps_20250630T000000Z_0a1b2c3d.json",

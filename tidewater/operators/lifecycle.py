@@ -82,11 +82,15 @@ def reconcile_orphans(
     return parse_file_keys(files)
 
 
-def orphan_messages(orphans: DataFrame) -> DataFrame:
-    """Message bodies for reconciled orphans, in the producers' notification format."""
+def orphan_messages(orphans: DataFrame, published_at: str | dt.datetime | None = None) -> DataFrame:
+    """Message bodies for reconciled orphans, in the producers' notification format:
+    file_key, source_id, measurement, timestamp (the publish time, ISO 8601 UTC) and size."""
+    stamp = F.date_format(as_of_ts(published_at), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
     return orphans.select(
         "file_key",
-        F.to_json(F.struct("file_key", "source_id", "measurement", F.col("size"))).alias("body"),
+        F.to_json(
+            F.struct("file_key", "source_id", "measurement", stamp.alias("timestamp"), F.col("size"))
+        ).alias("body"),
     )
 
 
