@@ -30,6 +30,7 @@ REPORTS = [
     "audit_volume", "audit_completeness", "classify_landing_files", "filter_valid_records",
     "flatten_records", "parse_landing_records", "parse_notifications", "reconcile_orphans",
     "route_attempts", "message_outcomes", "landing_backlog_by_ship", "reading_quality_by_ship",
+    "ship_daily_distance", "speed_histogram", "plan_output_partitions", "skip_processed_files",
 ]
 
 
