@@ -134,7 +134,9 @@ def near_duplicate_classes(
     shared = firsts.join(hubs, "key").where("doc_id != b").selectExpr("doc_id a", "b")
     regions = materialize(spark, connected_components(shared, f"{run}/regions"), f"{run}/members")
 
-    members = source.join(regions.withColumnRenamed("node", "doc_id"), "doc_id").where(F.col("text").isNotNull())
+    # the only time that all texts move; by sorting, whatever the number of members
+    placed = source.where("text is not null").join(regions.withColumnRenamed("node", "doc_id").hint("merge"), "doc_id")
+    members = materialize(spark, placed, f"{run}/texts")
     pivots = members.where("doc_id = root").selectExpr("root", "text pivot")
     paired = members.where("doc_id != root").join(pivots, "root")
 
@@ -157,7 +159,7 @@ def near_duplicate_classes(
     going_on = measured.join(border, "root").where(~F.col("linked") | (F.col("distance") >= reach)).select("doc_id", "root", "linked")
     # the pivot itself has distance 0 to itself
     centres = border.where(reach <= 0).select(F.col("root").alias("doc_id"), "root", F.lit(True).alias("linked"))
-    rest = source.join(going_on.unionByName(centres), "doc_id").where(F.col("text").isNotNull())
+    rest = members.drop("root").join(going_on.unionByName(centres), "doc_id")
 
     def join_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple]:
