@@ -2,7 +2,6 @@
 
 from tidewater.functions.columns import (
     as_of_ts,
-    day_of,
     event_ts_from_text,
     key_measurement,
     key_source_id,
@@ -13,7 +12,6 @@ from tidewater.functions.measures import DASHBOARD_MEASURES, MEASURES, measure_c
 
 __all__ = [
     "as_of_ts",
-    "day_of",
     "event_ts_from_text",
     "key_measurement",
     "key_source_id",

@@ -30,7 +30,8 @@ def today(as_of: str | dt.datetime | None) -> Column:
 
 def event_ts_from_text(text: Column) -> Column:
     """ISO-8601 text (``Z`` or numeric offset, fractions kept) as a UTC instant, NULL if unparseable."""
-    return F.try_to_timestamp(text)
+    # a time of day alone would be read as today's
+    return F.when(text.rlike(r"^\s*\d{4}-"), F.try_to_timestamp(text))
 
 
 def written_date(text: Column) -> Column:
@@ -45,11 +46,6 @@ def lag_seconds(later: str | Column = "recorded_at", earlier: str | Column = "ev
     )
 
 
-def day_of(ts: str | Column) -> Column:
-    """Timestamp truncated to its UTC day."""
-    return F.date_trunc("day", F.col(ts) if isinstance(ts, str) else ts)
-
-
 def key_source_id(key: Column) -> Column:
     """Ship of a landing key: the text before the first '/', or the whole key."""
     return F.substring_index(key, "/", 1)

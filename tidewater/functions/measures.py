@@ -84,18 +84,3 @@ def measure_columns(
 def is_count(name: str) -> bool:
     """Whether a measure counts rows or values (0 over no rows, never NULL)."""
     return _MEASURE_PARTS[name][0] in ("count", "count_distinct")
-
-
-def filtered_measure(name: str, condition: Column) -> Column:
-    """A named measure over only the rows where ``condition`` holds (0 or NULL when none do)."""
-    kind, column = _MEASURE_PARTS[name]
-    if kind == "count":
-        return F.count_if(condition)
-    value = F.when(condition, F.col(column))
-    return {
-        "count_distinct": F.count_distinct,
-        "avg": F.avg,
-        "min": F.min,
-        "max": F.max,
-        "sum": F.sum,
-    }[kind](value)

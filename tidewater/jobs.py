@@ -26,7 +26,7 @@ from tidewater.schema import (
 from tidewater.session import configure, work_dir
 from tidewater.sources.landing import landing_table
 from tidewater.sources.notifications import parse_notifications as _parse_notifications
-from tidewater.sources.tables import table_path
+from tidewater.sources.tables import is_folder, table_path
 from tidewater.sources.warehouse import (
     Warehouse,
     register_tables,
@@ -223,6 +223,21 @@ def ship_daily_distance(spark: SparkSession, tables: str) -> DataFrame:
     return health.ship_daily_distance(_m(spark, tables))
 
 
+def file_status_daily(spark: SparkSession, tables: str) -> DataFrame:
+    configure(spark)
+    return health.file_status_daily(spark.read.parquet(table_path(tables, "file_status")))
+
+
+def ingest_lag_by_hour(spark: SparkSession, tables: str) -> DataFrame:
+    listing = read_landing_files(spark, tables).select("file_key", "size", "modified_at")
+    return health.ingest_lag_by_hour(listing, _m(spark, tables))
+
+
+def dead_letter_backlog(spark: SparkSession, tables: str) -> DataFrame:
+    listing = read_landing_files(spark, tables).select("file_key", "size")
+    return lifecycle.dead_letter_backlog(listing, _attempts(spark, tables), _registry(spark, tables))
+
+
 def approx_active_ships_per_day(spark: SparkSession, tables: str) -> DataFrame:
     return health.approx_active_ships_per_day(_m(spark, tables))
 
@@ -413,14 +428,12 @@ def ingest_from_notifications(spark: SparkSession, tables: str, recorded_at: str
 # ---- streams -----------------------------------------------------------------------
 
 def _table_stream(spark: SparkSession, tables: str, name: str, schema, max_files: int = 1) -> DataFrame:
-    """A table under ``tables`` read as a stream of its arriving Parquet files."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", max_files)
-        .option("maxFileAge", "3650d")
-        .parquet(tables)
-    )
+    """A table under ``tables``, a file or a folder of them, as a stream of its Parquet files."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).option("maxFileAge", "100000d")
+    path = table_path(tables, name)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables)
 
 
 def stream_records_per_hour(spark: SparkSession, tables: str) -> DataFrame:

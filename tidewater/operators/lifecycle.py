@@ -23,14 +23,16 @@ def registered_keys(registry: DataFrame) -> DataFrame:
     return registry.select("file_key").distinct()
 
 
-def skip_processed(files: DataFrame, registry: DataFrame | None) -> DataFrame:
+def skip_processed(files: DataFrame, registry: DataFrame | None, bounded: bool = False) -> DataFrame:
     """Files whose key is not registered (exact bytes); no registry means nothing is registered.
 
-    The registry grows without bound, so no broadcast is forced; adaptive execution
-    broadcasts whichever side measures small at run time.
+    The registry grows without bound. With ``bounded``, when the caller has counted the
+    files, their keys are broadcast to it and only the hits return, so it is never shuffled.
     """
     if registry is None:
         return files
+    if bounded:
+        registry = registry.join(F.broadcast(files.select("file_key")), "file_key", "left_semi")
     return files.join(registered_keys(registry), "file_key", "left_anti")
 
 
@@ -136,6 +138,22 @@ def dead_letters(routed: DataFrame, attempts: DataFrame) -> DataFrame:
     )
 
 
+def dead_letter_backlog(
+    listing: DataFrame, attempts: DataFrame, registry: DataFrame, retry_max: int = RETRY_MAX
+) -> DataFrame:
+    """Dead-lettered files that still wait in the landing zone, with the error of their last failure."""
+    spent = (F.coalesce("retry_count", F.lit(0)) >= retry_max) & F.col("handoff_ok")
+    failures = attempts.filter(~F.col("succeeded")).groupBy("file_key").agg(
+        F.max(F.when(spent, F.col("attempted_at"))).alias("dead_lettered_at"),
+        F.max(F.struct("attempted_at", "attempt_id", "error")).alias("last"),
+    )
+    waiting = skip_processed(listing.select("file_key", "size").distinct(), registry)
+    return waiting.join(failures.filter(F.col("dead_lettered_at").isNotNull()), "file_key").select(
+        key_source_id(F.col("file_key")).alias("source_id"), "file_key", "size", "dead_lettered_at",
+        F.col("last.error").alias("last_error"),
+    )
+
+
 def message_outcomes(notifications: DataFrame, attempts: DataFrame, retry_max: int = RETRY_MAX) -> DataFrame:
     """Final state of each message: acked, dead_lettered or pending, with attempts and last error."""
     a = attempts.dropDuplicates(["attempt_id"])
@@ -276,3 +294,13 @@ SELECT file_key, size // 150 AS est_rows, greatest(1, (size // 150) // 50000) AS
 FROM landing_files
 WHERE file_key NOT IN (SELECT file_key FROM processed_files WHERE file_key IS NOT NULL)
 """
+
+DEAD_LETTER_BACKLOG_SQL = """
+WITH f AS (SELECT file_key,
+                  max(attempted_at) FILTER (coalesce(retry_count, 0) >= 3 AND handoff_ok) AS dead_lettered_at,
+                  first(error ORDER BY attempted_at DESC, attempt_id DESC) AS last_error
+           FROM attempts WHERE NOT succeeded GROUP BY 1)
+SELECT split_part(file_key, '/', 1) AS source_id, file_key, size, dead_lettered_at, last_error
+FROM landing_files JOIN f USING (file_key)
+WHERE dead_lettered_at IS NOT NULL AND file_key NOT IN (SELECT file_key FROM processed_files)
+"""

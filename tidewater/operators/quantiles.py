@@ -62,10 +62,3 @@ def exact_quantiles(
         lo_v, hi_v = F.col(f"_{name}_lo").cast("double"), F.col(f"_{name}_hi").cast("double")
         cols.append((lo_v + (hi_v - lo_v) * F.col(f"_{name}_frac")).alias(name))
     return out.select(*cols)
-
-
-def histogram_moments(hist: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
-    """Exact count and mean per group from a histogram: groups..., rows, mean."""
-    return hist.groupBy(*groups).agg(
-        F.sum("n").alias("rows"), (F.sum(F.col("v") * F.col("n")) / F.sum("n")).alias("mean")
-    )

@@ -36,6 +36,9 @@ from tidewater.schema import (
     VALUES_DDL,
 )
 
+# JSON as the standard has it: no single quotes, no NaN or Infinity.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 # Stands in for the record list of an unreadable body, so one generator pass marks it;
 # it can never be the text of a parsed JSON record.
 _UNREADABLE = "\u0000unreadable"
@@ -50,10 +53,11 @@ def record_texts(content: Column) -> Column:
     trailing bytes make it invalid). Parsed as an array of arrays, that wrapper yields an
     array body's records in one pass; a lone object is the one-record case.
     """
-    wrapped = F.concat(F.lit("["), content.cast("string"), F.lit("]"))
-    nested = F.from_json(wrapped, "array<array<string>>")
+    text = content.cast("string")
+    wrapped = F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit("]")))
+    nested = F.from_json(wrapped, "array<array<string>>", STRICT_JSON)
     as_array = F.when(F.size(nested) == 1, F.element_at(nested, 1))
-    single = F.from_json(wrapped, "array<string>")
+    single = F.from_json(wrapped, "array<string>", STRICT_JSON)
     lone_object = F.when(
         (F.size(single) == 1) & F.json_object_keys(F.element_at(single, 1)).isNotNull(), single
     )
@@ -105,7 +109,9 @@ def file_records(
         term = p[name].isNotNull()
         valid = term if valid is None else valid & term
     values_text = p["values"]
-    v = F.from_json(values_text, VALUES_DDL)
+    # a map tells an object from a text that merely looks like one
+    held = F.from_json("record", "values MAP<STRING, STRING>", STRICT_JSON)["values"]
+    v = F.when(held.isNotNull(), F.from_json(values_text, VALUES_DDL, STRICT_JSON))
     return parsed.select(
         "file_key",
         *keep,
@@ -114,7 +120,7 @@ def file_records(
         "record",
         *[_true(F.array_contains("_keys", name)).alias(f"has_{name}") for name in REQUIRED_FIELDS],
         _true(valid).alias("valid"),
-        _true(F.array_contains(F.json_object_keys(values_text), "lat")).alias("has_lat"),
+        _true(F.map_contains_key(held, "lat")).alias("has_lat"),
         p["measurement"].alias("measurement"),
         p["source_id"].alias("source_id"),
         event_ts_from_text(p["timestamp"]).alias("event_ts"),

@@ -179,7 +179,7 @@ def audit_report(
             passed = bool(row.pop("passed"))
             detail = ", ".join(f"{k}={v}" for k, v in row.items())
         except Exception as exc:  # a failing check is reported, not raised
-            passed, detail = False, f"error: {type(exc).__name__}: {str(exc)[:200]}"
+            passed, detail = False, f"error: {type(exc).__name__}: {exc}"
         return name, passed, detail
 
     with ThreadPoolExecutor(max_workers=len(checks)) as pool:

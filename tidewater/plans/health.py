@@ -37,6 +37,33 @@ def fleet_health_daily(m: DataFrame, late_after_s: int = LATE_AFTER_S) -> DataFr
     )
 
 
+def file_status_daily(log: DataFrame) -> DataFrame:
+    """Per UTC load date and status: files tried and rows added. Repeated log lines count once."""
+    entries = log.select("file_key", "status", "records", "rejected", "rows_added", "recorded_at").distinct()
+    return entries.groupBy(F.to_date("recorded_at").alias("load_date"), "status").agg(
+        F.count_distinct("file_key").alias("files"), F.sum("rows_added").alias("rows_added")
+    )
+
+
+def ingest_lag_by_hour(listing: DataFrame, m: DataFrame) -> DataFrame:
+    """Per UTC hour of upload: files, bytes, files loaded, and their delay until the first load."""
+    loads = m.filter(F.col("file_key").isNotNull()).groupBy("file_key").agg(F.min("recorded_at").alias("loaded_at"))
+    files = listing.join(loads, "file_key", "left").select(
+        F.date_trunc("hour", "modified_at").alias("hour"), "size", lag_seconds("loaded_at", "modified_at").alias("delay")
+    )
+    counts = files.groupBy("hour").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("size").alias("bytes"),
+        F.count("delay").alias("loaded"),
+        F.avg("delay").alias("avg_delay_s"),
+        F.max("delay").alias("max_delay_s"),
+    )
+    p99 = exact_quantiles(value_histogram(files, "delay", ["hour"]), {"p99_delay_s": 0.99}, ["hour"]).drop("rows")
+    return counts.join(p99, "hour", "left").select(
+        "hour", "files", "bytes", "loaded", "avg_delay_s", "p99_delay_s", "max_delay_s"
+    )
+
+
 def duplicate_readings_report(m: DataFrame) -> DataFrame:
     """Merge keys held by two or more rows, with how many distinct full rows they hold.
 
@@ -263,3 +290,18 @@ WITH t AS (SELECT DISTINCT source_id, event_ts FROM measurements WHERE event_ts
 SELECT source_id, gap_start, gap_end, date_diff('second', gap_start, gap_end) AS gap_s
 FROM p WHERE gap_start IS NOT NULL AND epoch(gap_end) - epoch(gap_start) > 3600
 """
+
+FILE_STATUS_DAILY_SQL = """
+SELECT CAST(recorded_at AS DATE) AS load_date, status, count(DISTINCT file_key) AS files, CAST(sum(rows_added) AS BIGINT) AS rows_added
+FROM (SELECT DISTINCT * FROM file_status) GROUP BY ALL
+"""
+
+INGEST_LAG_BY_HOUR_SQL = """
+WITH l AS (SELECT file_key, min(recorded_at) AS t FROM measurements GROUP BY 1),
+     d AS (SELECT date_trunc('hour', modified_at) AS hour, size,
+                  CAST(floor(epoch(t)) - floor(epoch(modified_at)) AS BIGINT) AS delay
+           FROM landing_files LEFT JOIN l USING (file_key))
+SELECT hour, count(*) AS files, CAST(sum(size) AS BIGINT) AS bytes, count(delay) AS loaded,
+       avg(delay) AS avg_delay_s, quantile_cont(delay, 0.99) AS p99_delay_s, max(delay) AS max_delay_s
+FROM d GROUP BY 1
+"""

@@ -33,8 +33,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     Read from the session (``spark.checkpoint.dir`` or the context's checkpoint
-    folder). Only when neither is set, as on a laptop or in tests, a private
-    folder is created and registered as the checkpoint folder.
+    folder). Only when neither is set and Spark runs in one process, as on a laptop or in
+    tests, a private folder is created and registered as the checkpoint folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -42,6 +42,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="tidewater-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")

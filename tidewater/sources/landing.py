@@ -25,7 +25,7 @@ def _listing(raw: DataFrame, prefix: str) -> DataFrame:
     )
 
 
-def read_landing(spark: SparkSession, root: str, glob: str = "*.json") -> DataFrame:
+def read_landing(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
     """Every object under ``root`` (nested folders included) with its key relative to ``root``.
 
     One row per non-empty object. Spark's file sources never offer zero-byte objects, so an
@@ -41,7 +41,7 @@ def read_landing(spark: SparkSession, root: str, glob: str = "*.json") -> DataFr
 
 
 def landing_stream(
-    spark: SparkSession, root: str, max_files_per_trigger: int = 100, glob: str = "*.json"
+    spark: SparkSession, root: str, max_files_per_trigger: int = 100, glob: str = "*"
 ) -> DataFrame:
     """The landing zone as a stream of arriving objects, at most ``max_files_per_trigger`` per micro-batch.
 
@@ -53,7 +53,7 @@ def landing_stream(
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", glob)
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("maxFileAge", "3650d")
+        .option("maxFileAge", "100000d")
         .load(root)
     )
     return _listing(raw, _qualified(spark, root))
@@ -69,7 +69,7 @@ def landing_table_stream(spark: SparkSession, folder: str, max_files_per_trigger
     return (
         spark.readStream.schema(LANDING_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("maxFileAge", "3650d")
+        .option("maxFileAge", "100000d")
         .parquet(folder)
     )
 

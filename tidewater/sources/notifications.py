@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.operators.records import STRICT_JSON
 from tidewater.schema import DEFAULT_BUCKET, NOTIFICATION_BODY_DDL
 
 
@@ -15,8 +16,11 @@ def parse_notifications(messages: DataFrame, default_bucket: str = DEFAULT_BUCKE
     ``default_bucket`` and ``size`` to 0. ``valid`` means a JSON object with a non-null file_key.
     Extra fields are ignored and texts are kept exactly.
     """
-    is_object = F.json_object_keys("body").isNotNull()
-    body = F.when(is_object, F.from_json("body", NOTIFICATION_BODY_DDL))
+    # in brackets, anything after the first value makes the text invalid
+    wrapped = F.concat(F.lit("["), F.col("body"), F.lit("]"))
+    one = F.size(F.from_json(wrapped, "array<string>", STRICT_JSON)) == 1
+    is_object = F.coalesce(one & F.json_object_keys("body").isNotNull(), F.lit(False))
+    body = F.when(is_object, F.from_json("body", NOTIFICATION_BODY_DDL, STRICT_JSON))
     return messages.select(
         "message_id",
         *[c for c in ("published_at",) if c in messages.columns],

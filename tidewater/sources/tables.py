@@ -21,6 +21,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path names an existing folder."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def read_table(spark: SparkSession, root: str, name: str, schema: StructType | None = None) -> DataFrame:
     """Read table ``name`` under ``root``; with a schema, columns absent from the files read as NULL."""
     reader = spark.read

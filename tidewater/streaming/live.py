@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.operators.records import file_records, file_verdicts
-from tidewater.sources.tables import path_exists
 from tidewater.sources.warehouse import Warehouse
 
 
@@ -68,17 +67,13 @@ def file_status_counts_stream(
 
     A micro-batch holds whole files, so each batch classifies its files with the batch
     rules and writes its per-status counts to its own folder ``status_counts/batch_id=N``;
-    a replayed batch finds its folder and writes nothing, a check that costs the same on
-    the millionth batch as on the first. ``status_counts_total`` reads the running totals.
+    a replayed batch writes its folder anew, whatever a crash has left there. ``status_counts_total`` reads the running totals.
     """
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
         target = f"{warehouse.path('status_counts')}/batch_id={batch_id}"
-        if path_exists(session, target):
-            return
         counts = file_verdicts(file_records(batch)).groupBy("status").agg(F.count(F.lit(1)).alias("files"))
-        counts.write.parquet(target)
+        counts.write.mode("overwrite").parquet(target)
 
     writer = landing.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
     if available_now:
