@@ -102,3 +102,18 @@ def test_status_counts_stream(spark, odd, scratch_dir):
         status = brute.verdict(bytes(content))[0]
         want[status] = want.get(status, 0) + 1
     assert got == want
+
+
+def test_count_streams_read_folder_tables(spark, odd, scratch_dir):
+    from tidewater import jobs
+
+    root = os.path.join(scratch_dir, "folder-tables")
+    for name in ("measurements", "landing_files"):
+        spark.read.parquet(f"{odd}/{name}.parquet").repartition(3).write.parquet(f"{root}/{name}.parquet")
+    m = spark.read.parquet(f"{odd}/measurements.parquet")
+    hours = jobs.stream_records_per_hour(spark, root).agg({"records": "sum"}).first()[0]
+    assert hours == m.where("event_ts is not null").count()
+    minutes = jobs.stream_active_ships_per_minute(spark, root).count()
+    assert minutes == m.selectExpr("date_trunc('minute', recorded_at)").distinct().count()
+    files = jobs.stream_file_status_counts(spark, root).agg({"files": "sum"}).first()[0]
+    assert files == spark.read.parquet(f"{odd}/landing_files.parquet").select("file_key").distinct().count()
