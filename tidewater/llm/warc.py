@@ -23,6 +23,7 @@ VERSION = b"WARC/1.1"
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _MEMBER = b"\x1f\x8b\x08"
 _END = b"\r\n\r\n"
+_STEP = 1 << 14
 SEGMENT_BYTES = 1 << 20  # records are handed to the writer in runs of about this size
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -87,12 +88,15 @@ def read_archive(data: bytes) -> Iterator[Record | Gap]:
         if zipped:
             if data.startswith(_MEMBER, at):
                 member = zlib.decompressobj(31)
+                pieces, read = [], at
                 try:
-                    plain = member.decompress(memoryview(data)[at:])
-                    end = len(data) - len(member.unused_data) if member.eof else None
+                    while not member.eof and read < len(data):  # what follows a member is copied, so read on in steps
+                        pieces.append(member.decompress(data[read : read + _STEP]))
+                        read = min(read + _STEP, len(data))
+                    end = read - len(member.unused_data) if member.eof else None
                 except zlib.error:
                     end = None
-                inner = 0
+                plain, inner = b"".join(pieces), 0
                 while end and inner < len(plain):
                     parsed = _parse(plain, inner)
                     if not parsed:
