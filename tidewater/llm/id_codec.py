@@ -1,11 +1,12 @@
 """Arithmetic coding of token ids with mixed order-0 to order-2 predictions.
 
-Ids are coded in blocks that start afresh, so any block can be read alone, and many blocks
-advance together, one id each, with array operations. For every id, the order-2 and order-1
-models each name the id that last followed the same two or one ids. The next symbol says
-which of them is right, or else in which range of ids the id lies, with the order-0
-frequencies of these ranges. All answers share one adaptive distribution, kept apart by how
-the last id was found, so a model that does well takes a larger share of the code space.
+Ids are coded in blocks that start afresh, so any block can be read alone. Within a block,
+many lanes advance together, one id each, with array operations; they share one model. For
+every id, the order-2 and order-1 models each name the id that last followed the same two or
+one ids. The next symbol says which of them is right, or else in which range of ids the id
+lies, with the order-0 frequencies of these ranges. All answers share one adaptive
+distribution, kept apart by how the last id was found, so a model that does well takes a
+larger share of the code space.
 """
 
 from __future__ import annotations
@@ -14,159 +15,156 @@ import zlib
 
 import numpy as np
 
-BLOCK_IDS = 4096
+LANE_IDS = 512
+BLOCK_IDS = LANE_IDS * 2048
 MAX_ID = (1 << 18) - 1
-_TABLE_BITS = 10
-_REFRESH = 64  # steps between updates of the distributions
+_TABLE_BITS = 16
+_TOTAL_BITS = np.uint64(14)  # the shares of a distribution add up to this power of two
+_TOTAL = 1 << 14
+_REFRESH = 16  # steps between updates of the distributions, after as many with one each
 _LOW32 = np.uint64(0xFFFFFFFF)
 _32 = np.uint64(32)
 
 # Ranges of ids: eight to a power of two.
-_RANGE_START = np.array([*range(16), *((8 + i) << k for k in range(1, 15) for i in range(8)), 1 << 18][:-1], np.int64)
-_RANGE_BITS = np.log2(np.diff(np.append(_RANGE_START, MAX_ID + 1))).astype(np.uint64)
+_RANGE_START = np.array([*range(16), *((8 + i) << k for k in range(1, 15) for i in range(8))], np.int64)
 # Symbols 0 and 1 stand for the guesses of the order-2 and order-1 models.
 _SYMBOLS = len(_RANGE_START) + 2
+_START = np.append([0, 0], _RANGE_START)
+_BITS = np.append([0, 0], np.log2(np.diff(np.append(_RANGE_START, MAX_ID + 1)))).astype(np.uint64)
 
 
-class _Models:
-    """The adaptive state of each lane: its guesses and its distributions."""
+class _Model:
+    """What the lanes of a block have learnt, and where each of them stands."""
 
     def __init__(self, lanes: int) -> None:
-        self.lane = np.arange(lanes)
-        self.table = np.zeros((2, lanes << _TABLE_BITS), np.int32)
-        self.before = np.zeros((2, lanes), np.int64)  # the last id and the one before it
-        self.found = np.zeros(lanes, np.int64)  # how the last id was found: 0, 1 or 2
-        self.counts = np.ones((lanes, 3, _SYMBOLS), np.uint32)
-        self.counts[:, :, :2] = 16
-
-    def refresh(self) -> None:
-        sums = np.zeros((*self.counts.shape[:2], _SYMBOLS + 1), np.uint64)
-        np.cumsum(self.counts, axis=2, out=sums[:, :, 1:])
-        self.sums = sums.reshape(-1)
-
-    def totals(self) -> np.ndarray:
-        return self.sums[self.row + _SYMBOLS]
-
-    def interval(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where a symbol's share of the distribution begins and ends."""
-        at = self.row + symbols
-        return self.sums[at], self.sums[at + 1]
-
-    def find(self, places: np.ndarray) -> np.ndarray:
-        """The symbol whose share holds each place, by halving."""
-        symbols = np.zeros(len(places), np.int64)
-        for step in (128, 64, 32, 16, 8, 4, 2, 1):
-            later = np.minimum(symbols + step, _SYMBOLS)
-            symbols = np.where((later < _SYMBOLS) & (self.sums[self.row + later] <= places), later, symbols)
-        return symbols
+        self.step = 0
+        self.after_two = np.zeros(1 << _TABLE_BITS, np.int64)
+        self.after_one = np.zeros(1 << _TABLE_BITS, np.int64)
+        self.last_hash = np.zeros(lanes, np.int64)
+        self.slot_two = self.slot_one = self.last_hash
+        self.row = np.zeros(lanes, np.int64)  # distribution in use, by how the last id was found
+        self.counts = np.ones((3, _SYMBOLS), np.int64)
+        self.counts[:, :2] = 16
 
     def guess(self) -> tuple[np.ndarray, np.ndarray]:
-        self.row = (self.lane * 3 + self.found) * (_SYMBOLS + 1)
-        last, earlier = self.before
-        base = self.lane << _TABLE_BITS
-        one = base + ((last * 0x9E3779B1 & 0xFFFFFFFF) >> 32 - _TABLE_BITS)
-        two = base + (((last * 0x9E3779B1 ^ earlier * 0x85EBCA6B) & 0xFFFFFFFF) >> 32 - _TABLE_BITS)
-        self.slots = two, one
-        return self.table[0][two], self.table[1][one]
-
-    def learn(self, ids: np.ndarray, symbols: np.ndarray) -> None:
-        self.counts[self.lane, self.found, symbols] += 24
-        self.table[0][self.slots[0]] = ids
-        self.table[1][self.slots[1]] = ids
-        self.before = np.stack([ids, self.before[0]])
-        self.found = np.minimum(symbols, 2)
+        """What the order-2 and order-1 models expect next in each lane."""
+        if self.step < _REFRESH or self.step % _REFRESH == 0:
+            shares = 1 + self.counts * (_TOTAL - _SYMBOLS) // self.counts.sum(axis=1, keepdims=True)
+            shares[:, 0] += _TOTAL - shares.sum(axis=1)
+            self.begins = (shares.cumsum(axis=1) - shares).astype(np.uint64).ravel()
+            self.shares = shares.astype(np.uint64).ravel()
+            self.symbol_at = None
+        self.step += 1
+        return self.after_two[self.slot_two], self.after_one[self.slot_one]
 
+    def find(self, places: np.ndarray) -> np.ndarray:
+        """The symbol whose share holds each place."""
+        if self.symbol_at is None:
+            self.symbol_at = np.repeat(np.tile(np.arange(_SYMBOLS), 3), self.shares.astype(np.int64))
+        return self.symbol_at[self.row // _SYMBOLS * _TOTAL + places.astype(np.int64)]
 
-def _border(low: np.ndarray, span: np.ndarray) -> np.ndarray:
-    """The span, cut where the upper word of ``low`` would change, so that it can be put out."""
-    return np.minimum(span, (~low & _LOW32) + np.uint64(1))
+    def learn(self, ids: np.ndarray, symbols: np.ndarray) -> None:
+        self.counts += 24 * np.bincount(self.row + symbols, minlength=3 * _SYMBOLS).reshape(3, _SYMBOLS)
+        self.after_two[self.slot_two] = ids  # of lanes with the same slot, the last one counts
+        self.after_one[self.slot_one] = ids
+        hashed = ids * 0x9E3779B1 & 0xFFFFFFFF
+        self.slot_one = hashed >> 32 - _TABLE_BITS
+        self.slot_two = ((hashed ^ self.last_hash) * 0x85EBCA6B & 0xFFFFFFFF) >> 32 - _TABLE_BITS
+        self.last_hash = hashed >> 7
+        self.row = np.minimum(symbols, 2) * _SYMBOLS
 
 
-def _shape(n_ids: int) -> tuple[int, int]:
-    """Steps and lanes for so many ids."""
-    return min(n_ids, BLOCK_IDS), -(-n_ids // BLOCK_IDS)
+def _put_out(low: np.ndarray, span: np.ndarray, full: np.ndarray) -> np.ndarray:
+    """Move the upper words out of the lanes named by ``full``; returns ``low`` before.
 
+    A span is cut where the upper word would change within it.
+    """
+    before = low[full]
+    low[full] = before << _32
+    span[full] = np.minimum(span[full], (~before & _LOW32) + np.uint64(1)) << _32
+    return before
 
-def encode_blocks(ids: np.ndarray) -> list[bytes]:
-    """One code per block of ``BLOCK_IDS`` ids (0 to ``MAX_ID``), each with its CRC-32 first.
 
-    The last block is filled up with zeros, which take hardly any room.
-    """
-    if not len(ids):
-        return []
-    if ids.min() < 0 or ids.max() > MAX_ID:
-        raise ValueError(f"ids must lie between 0 and {MAX_ID}")
-    steps, lanes = _shape(len(ids))
-    rows = np.zeros(steps * lanes, np.int64)
+def _encode_block(ids: np.ndarray) -> bytes:
+    lanes = -(-len(ids) // LANE_IDS)
+    steps = -(-len(ids) // lanes)
+    rows = np.zeros(steps * lanes, np.int64)  # filled up with zeros, which take hardly any room
     rows[: len(ids)] = ids
     rows = np.ascontiguousarray(rows.reshape(lanes, steps).T)
-    ranges = np.searchsorted(_RANGE_START, rows, side="right") - 1
-    models = _Models(lanes)
+    plain = np.searchsorted(_RANGE_START, rows, side="right") + 1
+    model = _Model(lanes)
     low = np.zeros(lanes, np.uint64)
     span = np.full(lanes, np.iinfo(np.uint64).max)
-    out = np.zeros((lanes, steps + 2), "<u4")  # a step puts out one word at most
-    used = np.zeros(lanes, np.int64)
+    width = steps + 2  # a step puts out one word at most
+    out = np.zeros(lanes * width, "<u4")
+    first = np.arange(lanes) * width
+    free = first.copy()
+    for x, symbols in zip(rows, plain):
+        two, one = model.guess()
+        symbols = np.where(x == two, 0, np.where(x == one, 1, symbols))
+        at = model.row + symbols
+        span >>= _TOTAL_BITS
+        low += model.begins[at] * span
+        span *= model.shares[at]
+        span >>= _BITS[symbols]
+        low += np.where(symbols > 1, x - _START[symbols], 0).astype(np.uint64) * span
+        full = np.flatnonzero(span <= _LOW32)
+        out[free[full]] = _put_out(low, span, full) >> _32
+        free[full] += 1
+        model.learn(x, symbols)
+    out[free], out[free + 1] = low >> _32, low & _LOW32
+    used = free + 2 - first
+    words = out.reshape(lanes, width)[np.arange(width) < used[:, None]]
+    return used.astype("<u2").tobytes() + words.tobytes()
+
+
+def _decode_block(code: bytes, n_ids: int) -> np.ndarray:
+    lanes = -(-n_ids // LANE_IDS)
+    steps = -(-n_ids // lanes)
+    used = np.frombuffer(code, "<u2", lanes).astype(np.int64)
+    words = np.append(np.frombuffer(code, "<u4", offset=2 * lanes), 0).astype(np.uint64)
+    next_word = np.cumsum(used) - used + 2
+    model = _Model(lanes)
+    ahead = words[next_word - 2] << _32 | words[next_word - 1]  # the code, less the lower end of the span
+    low = np.zeros(lanes, np.uint64)
+    span = np.full(lanes, np.iinfo(np.uint64).max)
+    rows = np.empty((steps, lanes), np.int64)
     for t in range(steps):
-        if t % _REFRESH == 0:
-            models.refresh()
-        x, within = rows[t], ranges[t]
-        two, one = models.guess()
-        symbols = np.where(x == two, 0, np.where(x == one, 1, within + 2))
-        begin, end = models.interval(symbols)
-        unit = span // models.totals()
-        low += begin * unit
-        plain = symbols > 1
-        span = (end - begin) * unit >> np.where(plain, _RANGE_BITS[within], np.uint64(0))
-        low += np.where(plain, x - _RANGE_START[within], 0).astype(np.uint64) * span
+        two, one = model.guess()
+        span >>= _TOTAL_BITS
+        symbols = model.find(ahead // span)
+        at = model.row + symbols
+        skipped = model.begins[at] * span
+        span *= model.shares[at]
+        span >>= _BITS[symbols]
+        rest = np.where(symbols > 1, (ahead - skipped) // span, np.uint64(0))
+        skipped += rest * span
+        low += skipped
+        ahead -= skipped
+        x = np.where(symbols > 1, _START[symbols] + rest.astype(np.int64), np.where(symbols == 0, two, one))
+        rows[t] = x
         full = np.flatnonzero(span <= _LOW32)
-        a = low[full]
-        out[full, used[full]] = a >> _32
-        used[full] += 1
-        low[full], span[full] = a << _32, _border(a, span[full]) << _32
-        models.learn(x, symbols)
-    lane = np.arange(lanes)
-    out[lane, used], out[lane, used + 1] = low >> _32, low & _LOW32
-    codes = [row[: n + 2].tobytes() for row, n in zip(out, used.tolist())]
+        _put_out(low, span, full)
+        ahead[full] = ahead[full] << _32 | words[next_word[full]]
+        next_word[full] += 1
+        model.learn(x, symbols)
+    return rows.T.reshape(-1)[:n_ids]
+
+
+def encode_blocks(ids: np.ndarray) -> list[bytes]:
+    """One code per block of ``BLOCK_IDS`` ids (0 to ``MAX_ID``), each with its CRC-32 first."""
+    if not len(ids):
+        return []
+    if ids.min() < 0 or ids.max() > MAX_ID:
+        raise ValueError(f"ids must lie between 0 and {MAX_ID}")
+    codes = [_encode_block(ids[at : at + BLOCK_IDS]) for at in range(0, len(ids), BLOCK_IDS)]
     return [zlib.crc32(c).to_bytes(4, "little") + c for c in codes]
 
 
 def decode_blocks(codes: list[bytes], n_ids: int) -> np.ndarray:
     """The ids that :func:`encode_blocks` was given; fails on a block that was damaged."""
-    if not n_ids:
-        return np.empty(0, np.int64)
-    steps, lanes = _shape(n_ids)
     damaged = [i for i, c in enumerate(codes) if zlib.crc32(c[4:]).to_bytes(4, "little") != c[:4]]
-    if damaged or len(codes) != lanes:
+    if damaged or len(codes) != -(-n_ids // BLOCK_IDS):
         raise ValueError(f"damaged or missing blocks: {damaged or len(codes)}")
-    words = np.zeros((lanes, steps + 2), np.uint64)
-    for row, code in zip(words, codes):
-        row[: len(code) // 4 - 1] = np.frombuffer(code, "<u4", offset=4)
-    models = _Models(lanes)
-    lane = np.arange(lanes)
-    low = np.zeros(lanes, np.uint64)
-    span = np.full(lanes, np.iinfo(np.uint64).max)
-    code = words[:, 0] << _32 | words[:, 1]
-    used = np.full(lanes, 2)
-    rows = np.empty((steps, lanes), np.int64)
-    for t in range(steps):
-        if t % _REFRESH == 0:
-            models.refresh()
-        two, one = models.guess()
-        unit = span // models.totals()
-        symbols = models.find((code - low) // unit)
-        begin, end = models.interval(symbols)
-        low += begin * unit
-        plain = symbols > 1
-        within = np.maximum(symbols - 2, 0)
-        span = (end - begin) * unit >> np.where(plain, _RANGE_BITS[within], np.uint64(0))
-        rest = np.where(plain, (code - low) // span, np.uint64(0))
-        low += rest * span
-        x = np.where(plain, _RANGE_START[within] + rest.astype(np.int64), np.where(symbols == 0, two, one))
-        rows[t] = x
-        full = np.flatnonzero(span <= _LOW32)
-        a = low[full]
-        code[full] = code[full] << _32 | words[full, used[full]]
-        used[full] += 1
-        low[full], span[full] = a << _32, _border(a, span[full]) << _32
-        models.learn(x, symbols)
-    return rows.T.reshape(-1)[:n_ids]
+    parts = [_decode_block(c[4:], min(BLOCK_IDS, n_ids - i * BLOCK_IDS)) for i, c in enumerate(codes)]
+    return np.concatenate(parts) if parts else np.empty(0, np.int64)
