@@ -129,6 +129,14 @@ def test_write_clustered_layout(spark, sf001, scratch_dir):
     assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
 
 
+def test_clustering_merges_small_files(spark, sf001, scratch_dir):
+    m = jobs.scan_measurements(spark, sf001)
+    m.repartition(20).write.parquet(f"{scratch_dir}/many/measurements.parquet")
+    merged = jobs.write_clustered_measurements(spark, f"{scratch_dir}/many")
+    assert len(merged.inputFiles()) == 1
+    assert merged.exceptAll(m).isEmpty() and m.exceptAll(merged).isEmpty()
+
+
 def test_ensure_table_creates_and_migrates(spark, sf001, scratch_dir):
     fresh = os.path.join(scratch_dir, "fresh")
     assert ensure_table(spark, fresh).count() == 0

@@ -15,6 +15,7 @@ from tidewater.streaming import (
     ingest_stream,
     records_per_hour_stream,
     ships_per_minute_stream,
+    ships_per_minute_total,
 )
 from tidewater.streaming.live import status_counts_total
 
@@ -79,7 +80,7 @@ def test_live_counts_equal_batch(spark, odd, scratch_dir):
 
     q = ships_per_minute_stream(stream, os.path.join(scratch_dir, "minutes"), os.path.join(scratch_dir, "ck2"))
     q.awaitTermination()
-    got = {r["minute"]: r["ships"] for r in spark.read.parquet(os.path.join(scratch_dir, "minutes")).collect()}
+    got = {r["minute"]: r["ships"] for r in ships_per_minute_total(spark, os.path.join(scratch_dir, "minutes")).collect()}
     want = {
         r["minute"]: r["n"]
         for r in m.groupBy(F.date_trunc("minute", "recorded_at").alias("minute")).agg(F.count_distinct("source_id").alias("n")).collect()

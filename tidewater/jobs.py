@@ -22,6 +22,7 @@ from tidewater.schema import (
     MEASUREMENTS_SCHEMA,
     NOTIFICATIONS_SCHEMA,
     REGISTRY_SCHEMA,
+    ROWS_PER_FILE,
 )
 from tidewater.session import configure, work_dir
 from tidewater.sources.landing import landing_table
@@ -37,6 +38,7 @@ from tidewater.streaming.live import (
     file_status_counts_stream,
     records_per_hour_stream,
     ships_per_minute_stream,
+    ships_per_minute_total,
     status_counts_total,
 )
 
@@ -374,8 +376,11 @@ def register_sql_tables(spark: SparkSession, tables: str) -> DataFrame:
     return register_tables(spark, Warehouse(root=tables))
 
 
-def write_clustered_measurements(spark: SparkSession, tables: str, rows_per_file: int = 1_000_000) -> DataFrame:
-    """Rewrite the table clustered by (event_ts, source_id) into a new folder and read it back."""
+def write_clustered_measurements(spark: SparkSession, tables: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Rewrite the table clustered by (event_ts, source_id) into a new folder and read it back.
+
+    Merges the small files that frequent ingest runs leave into files of about 256 MB.
+    """
     m = _m(spark, tables)
     out = work_dir(spark, "clustered") + "/measurements.parquet"
     n = m.count()
@@ -455,7 +460,7 @@ def stream_active_ships_per_minute(spark: SparkSession, tables: str) -> DataFram
         _table_stream(spark, tables, "measurements", MEASUREMENTS_SCHEMA), f"{run}/result", f"{run}/checkpoint"
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{run}/result")
+    return ships_per_minute_total(spark, f"{run}/result")
 
 
 def stream_file_status_counts(spark: SparkSession, tables: str) -> DataFrame:

@@ -198,11 +198,6 @@ def plan_output_partitions(files: DataFrame) -> DataFrame:
     )
 
 
-def batch_partitions(est_rows_total: int) -> int:
-    """Output partitions for a batch: one per 50,000 estimated rows, at least one."""
-    return max(1, int(est_rows_total) // ROWS_PER_PARTITION)
-
-
 SKIP_PROCESSED_FILES_SQL = """
 SELECT file_key, size, modified_at FROM landing_files
 WHERE file_key NOT IN (SELECT file_key FROM processed_files WHERE file_key IS NOT NULL)

@@ -33,11 +33,11 @@ from tidewater.schema import (
     STATUS_OK,
     STATUS_SCHEMA_MISMATCH,
     STATUS_UNREADABLE,
+    STRICT_JSON,
     VALUES_DDL,
 )
-
-# JSON as the standard has it: no single quotes, no NaN or Infinity.
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+from tidewater.session import work_dir
+from tidewater.sources.tables import materialize
 
 # Stands in for the record list of an unreadable body, so one generator pass marks it;
 # it can never be the text of a parsed JSON record.
@@ -56,11 +56,13 @@ def record_texts(content: Column) -> Column:
     text = content.cast("string")
     wrapped = F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit("]")))
     nested = F.from_json(wrapped, "array<array<string>>", STRICT_JSON)
-    as_array = F.when(F.size(nested) == 1, F.element_at(nested, 1))
+    # a lambda's argument is worked out once; an expression named twice is parsed twice
+    as_array = F.transform(F.array(nested), lambda body: F.when(F.size(body) == 1, F.element_at(body, 1)))[0]
     single = F.from_json(wrapped, "array<string>", STRICT_JSON)
-    lone_object = F.when(
-        (F.size(single) == 1) & F.json_object_keys(F.element_at(single, 1)).isNotNull(), single
-    )
+    lone_object = F.transform(
+        F.array(single),
+        lambda body: F.when((F.size(body) == 1) & F.json_object_keys(F.element_at(body, 1)).isNotNull(), body),
+    )[0]
     return F.coalesce(as_array, lone_object)
 
 
@@ -209,6 +211,10 @@ def filter_valid_records(files: DataFrame) -> DataFrame:
 
 
 def flatten_records(files: DataFrame, recorded_at: str | dt.datetime | None = None) -> DataFrame:
-    """The nine-column readings of the valid records of every ``ok`` file, stamped with ``recorded_at``."""
-    records = file_records(files, recorded_at)
+    """The nine-column readings of the valid records of every ``ok`` file, stamped with ``recorded_at``.
+
+    Verdicts and readings both come from the parsed records, which are stored once.
+    """
+    spark = files.sparkSession
+    records = materialize(spark, file_records(files, recorded_at).drop("record"), work_dir(spark, "flatten"))
     return ok_readings(records, file_verdicts(records))

@@ -117,3 +117,9 @@ STATUSES = (
 # partition per 50,000 estimated rows.
 BYTES_PER_RECORD = 150
 ROWS_PER_PARTITION = 50_000
+
+# Rows of a stored file of readings: about 256 MB.
+ROWS_PER_FILE = 10_000_000
+
+# JSON as the standard has it: no single quotes, no NaN or Infinity.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators.records import STRICT_JSON
-from tidewater.schema import DEFAULT_BUCKET, NOTIFICATION_BODY_DDL
+from tidewater.schema import DEFAULT_BUCKET, NOTIFICATION_BODY_DDL, STRICT_JSON
 
 
 def parse_notifications(messages: DataFrame, default_bucket: str = DEFAULT_BUCKET) -> DataFrame:

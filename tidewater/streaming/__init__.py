@@ -5,6 +5,7 @@ from tidewater.streaming.live import (
     file_status_counts_stream,
     records_per_hour_stream,
     ships_per_minute_stream,
+    ships_per_minute_total,
 )
 
 __all__ = [
@@ -12,4 +13,5 @@ __all__ = [
     "file_status_counts_stream",
     "records_per_hour_stream",
     "ships_per_minute_stream",
+    "ships_per_minute_total",
 ]

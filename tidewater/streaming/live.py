@@ -1,9 +1,9 @@
 """Live counts over growing tables, kept as streaming state and written as whole results.
 
-Each stream keeps its running result in the state store (checkpointed) and, in complete
-mode, rewrites a small result table after every micro-batch. No watermark is set: a late
-reading still counts in its own hour. The state is one row per hour, per minute, or per
-status, so it stays small however much data passes through.
+The hourly count keeps its running result in the state store (checkpointed), one row per
+hour, and rewrites a small result table after every micro-batch. No watermark is set: a late
+reading still counts in its own hour. The other streams write what each micro-batch adds,
+and a reader sums it up, so they keep no state at all.
 """
 
 from __future__ import annotations
@@ -50,14 +50,27 @@ def records_per_hour_stream(
 def ships_per_minute_stream(
     measurements: DataFrame, path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Distinct ships per load minute as rows arrive; result (minute, ships) rewritten to ``path``.
+    """The ships seen in each load minute, as rows arrive; ``ships_per_minute_total`` counts them.
 
-    The state per minute is the set of ships seen, so the count is exact.
+    Each micro-batch writes its distinct (minute, ship) pairs to its own folder
+    ``batch_id=N`` under ``path``, so no set of ships grows in the stream's state. A
+    replayed batch writes its folder anew.
     """
-    counts = measurements.groupBy(F.date_trunc("minute", "recorded_at").alias("minute")).agg(
-        F.size(F.collect_set("source_id")).cast("bigint").alias("ships")
-    )
-    return _start(counts, path, checkpoint, "complete", available_now)
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        pairs = batch.select(F.date_trunc("minute", "recorded_at").alias("minute"), "source_id").distinct()
+        pairs.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    writer = measurements.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def ships_per_minute_total(spark: SparkSession, path: str) -> DataFrame:
+    """Distinct ships per load minute so far, from ``ships_per_minute_stream``: (minute, ships)."""
+    pairs = spark.read.schema("minute timestamp, source_id string").parquet(path)
+    return pairs.groupBy("minute").agg(F.count_distinct("source_id").alias("ships"))
 
 
 def file_status_counts_stream(
