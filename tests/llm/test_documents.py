@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from tidewater.llm import decontamination, exact_dedup, language, near_duplicates
@@ -31,7 +32,8 @@ def shingles(text):
     return {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
 
 
-def test_near_duplicates_equal_brute_force(spark):
+def test_near_duplicates_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 3000)  # so that some regions take several blocks
     choice, rows = random.Random(2), [(0, None), (1, ""), (2, "one two"), (3, "One  two"), (4, "one")]
     for family in range(6):
         base = words(family, choice.choice([6, 40, 300]))
@@ -54,6 +56,21 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_links_within_a_region():
+    choice = random.Random(6)
+    sets = [np.unique(np.array(choice.sample(range(24), choice.randint(14, 20)), np.uint64)) for _ in range(150)]
+    groups = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            common = len(np.intersect1d(sets[a], sets[b]))
+            if 100 * common >= 80 * (len(sets[a]) + len(sets[b]) - common):
+                groups = [groups[a] if g == groups[b] else g for g in groups]
+    found = list(range(len(sets)))
+    for a, b in near_duplicates.link_region(sets, 80, np.zeros(len(sets), bool)):
+        found = [found[a] if g == found[b] else g for g in found]
+    assert len(set(groups)) == len(set(found)) == len(set(zip(groups, found))) > 1
+
+
 def test_benchmark_passages(spark):
     passage = words(3, 14)
     items = spark.createDataFrame([(1, " ".join(passage)), (2, "Yes"), (3, "a b c d"), (4, None), (5, "...")], "item_id int, text string")

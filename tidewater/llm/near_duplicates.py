@@ -11,8 +11,10 @@ region. Two texts of similarity 0.8 miss each other there with a chance below 1e
 3. Every document of a region is compared with the region's pivot. In most regions all are
    close to it, which ends them. From others, what lies outside the ball around the pivot
    goes on, with the documents inside it that the triangle inequality can't rule out.
-4. These are joined pivot by pivot, skipping pairs that are linked already or too far apart
-   by an earlier pivot.
+4. These are divided again, into documents that share one of the rarest shingles of their
+   region, and compared with the pivots of these smaller regions.
+5. What is left of those is joined pivot by pivot, in blocks of bounded size, skipping pairs
+   that are linked already or too far apart by an earlier pivot.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from tidewater.llm.components import connected_components
 from tidewater.llm.frames import add_columns
@@ -32,6 +34,7 @@ from tidewater.session import work_dir
 from tidewater.sources.tables import materialize
 
 KEYS, KEY_HASHES = 54, 4  # a pair of similarity s shares no key with chance (1 - s**4)**54
+BLOCK_BYTES = 2 << 20
 _FACTORS = symbol_values(KEYS * KEY_HASHES) | np.uint64(1)
 
 
@@ -72,8 +75,9 @@ def link_region(sets: list[np.ndarray], percent: int, near: np.ndarray) -> list[
     group = np.arange(n)
     if near.any():
         group[near] = np.flatnonzero(near)[0]
-    values = np.concatenate(sets)
-    owners = np.repeat(np.arange(n), sizes)
+    codes = np.unique(np.concatenate(sets), return_inverse=True)[1]  # small numbers for the shingles
+    starts = np.cumsum(sizes) - sizes
+    in_pivot = np.zeros(len(codes), bool)
     ruled: list[np.ndarray] = []  # distances to the pivots so far
     links = []
     for p in np.argsort(near, kind="stable").tolist():  # documents outside the ball first
@@ -83,16 +87,17 @@ def link_region(sets: list[np.ndarray], percent: int, near: np.ndarray) -> list[
             open_ &= np.abs(d - d[p]) <= limit
         if not open_.any():
             continue
-        if open_.sum() * 8 < n:
+        own = codes[starts[p] : starts[p] + sizes[p]]
+        in_pivot[own] = True
+        if open_.sum() * 64 < n:
             overlap = np.zeros(n, np.int64)
             for i in np.flatnonzero(open_).tolist():
-                overlap[i] = _overlap(sets[i], sets[p])
+                overlap[i] = np.count_nonzero(in_pivot[codes[starts[i] : starts[i] + sizes[i]]])
         else:
-            at = np.searchsorted(sets[p], values)
-            hit = sets[p][np.minimum(at, sizes[p] - 1)] == values
-            overlap = np.bincount(owners[hit], minlength=n)
+            overlap = np.add.reduceat(in_pivot[codes], starts, dtype=np.int64)
             if len(ruled) < 16:
                 ruled.append(1 - overlap / (sizes + sizes[p] - overlap))
+        in_pivot[own] = False
         for i in np.flatnonzero(open_ & similar(overlap, sizes, sizes[p], percent)).tolist():
             if group[i] != group[p]:
                 links.append((p, i))
@@ -100,43 +105,19 @@ def link_region(sets: list[np.ndarray], percent: int, near: np.ndarray) -> list[
     return links
 
 
-def near_duplicate_classes(
-    docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", text: str = "text"
-) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for every row of ``docs``.
-
-    Two documents are linked when ``100 * intersection >= percent * union`` of their shingle
-    sets; ``component_id`` is the smallest id reachable by links. Null texts and texts
-    without words have no shingles and no links. A null id has no component. Rows that share
-    an id count as one document.
-    """
-    if percent < 80:
-        raise ValueError("the keys find pairs of at least 80 percent")
-    spark = docs.sparkSession
-    run = work_dir(spark, "near-duplicates")
-    source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-
-    def describe(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        sizes, sums, keys = [], [], []
-        for s in shingle_sets(batch.column("text").to_pylist()):
-            sizes.append(len(s))
-            sums.append(b"".join(int(f(mix(s * _FACTORS[i]), initial=0)).to_bytes(8, "little") for i, f in enumerate((np.bitwise_xor.reduce, np.add.reduce))))
-            keys.append(minwise_keys(s) if len(s) else np.empty(0, np.int64))
-        return {"n_shingles": pa.array(sizes, pa.int64()), "set_hash": pa.array(sums, pa.binary()), "keys": pa.array(keys, pa.list_(pa.int64()))}
+def _place(texts: DataFrame, regions: DataFrame) -> DataFrame:
+    """``doc_id, text, root``; by sorting, whatever the number of members."""
+    return texts.where("text is not null").join(regions.withColumnRenamed("node", "doc_id").hint("merge"), "doc_id")
 
-    described = add_columns(source, "n_shingles long, set_hash binary, keys array<long>", describe, drop=["text"])
-    described = materialize(spark, described, f"{run}/sets")
-    linkable = described.where("doc_id is not null and n_shingles > 0")
-    same = linkable.groupBy("n_shingles", "set_hash").agg(F.min("doc_id").alias("first"))
-    firsts = linkable.join(same, ["n_shingles", "set_hash"]).where("doc_id = first").select("doc_id", F.explode("keys").alias("key"))
 
-    hubs = firsts.groupBy("key").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last").select("key", "b")
-    shared = firsts.join(hubs, "key").where("doc_id != b").selectExpr("doc_id a", "b")
-    regions = materialize(spark, connected_components(shared, f"{run}/regions"), f"{run}/members")
+def _compare_with_pivots(placed: DataFrame, percent: int, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Links of members to the pivot of their region, its smallest id, and what has to go on.
 
-    # the only time that all texts move; by sorting, whatever the number of members
-    placed = source.where("text is not null").join(regions.withColumnRenamed("node", "doc_id").hint("merge"), "doc_id")
-    members = materialize(spark, placed, f"{run}/texts")
+    A region goes on with its members outside the ball around the pivot and those inside it
+    that may still be close to one outside.
+    """
+    spark = placed.sparkSession
+    members = materialize(spark, placed, f"{folder}/texts")
     pivots = members.where("doc_id = root").selectExpr("root", "text pivot")
     paired = members.where("doc_id != root").join(pivots, "root")
 
@@ -153,28 +134,111 @@ def near_duplicate_classes(
         o, a, b = (np.array(x, np.int64) for x in (overlap, size, other))
         return {"distance": pa.array(1 - o / np.maximum(a + b - o, 1), pa.float64()), "linked": pa.array(similar(o, a, b, percent))}
 
-    measured = materialize(spark, add_columns(paired, "distance double, linked boolean", measure, drop=["text", "pivot"]), f"{run}/measured")
+    measured = materialize(spark, add_columns(paired, "distance double, linked boolean", measure, drop=["text", "pivot"]), f"{folder}/measured")
     border = measured.where("not linked").groupBy("root").agg(F.min("distance").alias("nearest"))
     reach = F.col("nearest") - (1 - percent / 100) - 1e-9
     going_on = measured.join(border, "root").where(~F.col("linked") | (F.col("distance") >= reach)).select("doc_id", "root", "linked")
     # the pivot itself has distance 0 to itself
     centres = border.where(reach <= 0).select(F.col("root").alias("doc_id"), "root", F.lit(True).alias("linked"))
-    rest = members.drop("root").join(going_on.unionByName(centres), "doc_id")
+    rest = materialize(spark, members.drop("root").join(going_on.unionByName(centres), "doc_id"), f"{folder}/rest")
+    return measured.where("linked").selectExpr("doc_id a", "root b"), rest
+
+
+def _sharing_rare_shingles(rest: DataFrame, percent: int) -> DataFrame:
+    """Edges ``a, b`` that connect all documents of a region that may be similar.
+
+    With the shingles of a region ordered by their use, two sets of similarity t share one
+    within the rarest 1 - t of each. A passage that many documents quote is no reason to
+    compare them: its shingles come last.
+    """
+
+    def shingles(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+        sets = [s.view(np.int64) for s in shingle_sets(batch.column("text").to_pylist())]
+        return {"shingles": pa.array(sets, pa.list_(pa.int64()))}
+
+    # the hash of the text tells rows apart that share an id
+    texts = rest.select("root", "doc_id", F.xxhash64("text").alias("version"), "text")
+    each = add_columns(texts, "shingles array<long>", shingles, drop=["text"]).select(
+        "root", "doc_id", "version", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")
+    )
+    used = each.withColumn("uses", F.count("*").over(Window.partitionBy("root", "shingle"))).where("uses > 1")
+    from_commonest = Window.partitionBy("doc_id", "version").orderBy(F.desc("uses"), F.desc("shingle"))
+    rare = used.withColumn("place", F.dense_rank().over(from_commonest)).where(100 * F.col("place") >= percent * F.col("n"))
+    return _edges_to_smallest(rare, "root", "shingle")
+
+
+def _edges_to_smallest(rows: DataFrame, *key: str) -> DataFrame:
+    """Edges ``a, b`` from every ``doc_id`` to the smallest that has the same key."""
+    smallest = rows.groupBy(*key).agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last").drop("last")
+    return rows.join(smallest, list(key)).where("doc_id != b").selectExpr("doc_id a", "b")
 
-    def join_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _join_rest(rest: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` within each region of ``rest``.
+
+    A region with much text is dealt into blocks, and each two of them are joined in a task.
+    """
+    sizes = rest.groupBy("root").agg(F.ceil(F.sum(F.octet_length("text")) / BLOCK_BYTES).alias("blocks"))
+    own, other = F.expr("pmod(xxhash64(doc_id), blocks)"), F.col("other")
+    dealt = (
+        rest.join(sizes, "root")
+        .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+        .where((other != own) | (F.col("blocks") == 1))
+        .select("root", F.least(own, other).alias("i"), F.greatest(own, other).alias("j"), "doc_id", "linked", "text")
+    )
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple]:
             for batch in batches:
-                columns = [batch.column(c).to_pylist() for c in ("root", "doc_id", "linked")]
+                columns = [batch.column(c).to_pylist() for c in ("root", "i", "j", "doc_id", "linked")]
                 yield from zip(*columns, shingle_sets(batch.column("text").to_pylist()))
 
-        for _, region in groupby(rows(), key=lambda r: r[0]):
-            _, ids, linked, sets = zip(*region)
+        for _, region in groupby(rows(), key=lambda r: r[:3]):
+            *_, ids, linked, sets = zip(*region)
             links = link_region(list(sets), percent, np.array(linked))
             if links:
                 yield pa.RecordBatch.from_arrays([pa.array([ids[i] for i in side], pa.int64()) for side in zip(*links)], ["a", "b"])
 
-    found = rest.repartition("root").sortWithinPartitions("root", "doc_id").mapInArrow(join_rest, "a long, b long")
-    links = measured.where("linked").selectExpr("doc_id a", "root b").unionByName(found)
+    return dealt.repartition("root", "i", "j").sortWithinPartitions("root", "i", "j", "doc_id").mapInArrow(join, "a long, b long")
+
+
+def near_duplicate_classes(
+    docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` for every row of ``docs``.
+
+    Two documents are linked when ``100 * intersection >= percent * union`` of their shingle
+    sets; ``component_id`` is the smallest id reachable by links. Null texts and texts
+    without words have no shingles and no links. A null id has no component. Rows that share
+    an id count as one document.
+    """
+    if percent < 80:
+        raise ValueError("the keys find pairs of at least 80 percent")
+    spark = docs.sparkSession
+    run = work_dir(spark, "near-duplicates")
+    source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+
+    def describe(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+        sizes, sums, keys = [], [], []
+        for s in shingle_sets(batch.column("text").to_pylist()):
+            sizes.append(len(s))
+            sums.append(b"".join(int(f(mix(s * _FACTORS[i]), initial=0)).to_bytes(8, "little") for i, f in enumerate((np.bitwise_xor.reduce, np.add.reduce))))
+            keys.append(minwise_keys(s) if len(s) else np.empty(0, np.int64))
+        return {"n_shingles": pa.array(sizes, pa.int64()), "set_hash": pa.array(sums, pa.binary()), "keys": pa.array(keys, pa.list_(pa.int64()))}
+
+    described = add_columns(source, "n_shingles long, set_hash binary, keys array<long>", describe, drop=["text"])
+    described = materialize(spark, described, f"{run}/sets")
+    linkable = described.where("doc_id is not null and n_shingles > 0")
+    same = linkable.groupBy("n_shingles", "set_hash").agg(F.min("doc_id").alias("first"))
+    firsts = linkable.join(same, ["n_shingles", "set_hash"]).where("doc_id = first").select("doc_id", F.explode("keys").alias("key"))
+
+    regions = materialize(spark, connected_components(_edges_to_smallest(firsts, "key"), f"{run}/regions"), f"{run}/members")
+
+    # the only time that all texts move
+    found, rest = _compare_with_pivots(_place(source, regions), percent, f"{run}/first")
+    rarest = materialize(spark, connected_components(_sharing_rare_shingles(rest, percent), f"{run}/parts"), f"{run}/divided")
+    more, rest = _compare_with_pivots(_place(rest.select("doc_id", "text"), rarest), percent, f"{run}/second")
+    links = found.unionByName(more).unionByName(_join_rest(rest, percent))
     classes = connected_components(links, f"{run}/links")
 
     named = described.select("doc_id", "n_shingles", "set_hash").join(same, ["n_shingles", "set_hash"], "left")
