@@ -101,6 +101,13 @@ def test_languages_are_told_apart(spark):
     assert language.train(docs.limit(0)).predict("text") == ("und", 0.0)
 
 
+def test_copies_leave_room_for_other_languages(spark):
+    rows = [(" lomi ba" * i, "aa") for i in range(1, 20)] + [(" tzpf schru" * i, "bb") for i in range(1, 20)]
+    copied = [("loba milo" + " ba" * 117, "aa")] * 1000  # its hash is small, so it is drawn
+    model = language.train(spark.createDataFrame(rows + copied, "text string, lang string"), fit_rows=20)
+    assert [model.predict(t)[0] for t in ("lomi balo", "schrutz pf")] == ["aa", "bb"]
+
+
 def test_keys_find_only_close_texts():
     with pytest.raises(ValueError):
         near_duplicates.near_duplicate_classes(None, percent=50)

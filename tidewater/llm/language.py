@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -120,22 +121,25 @@ def fit_ftrl(
 def train(docs: DataFrame, text: str = "text", lang: str = "lang", fit_rows: int = 4000) -> LanguageModel:
     """Fit a model to the labelled rows of ``docs``.
 
-    Feature frequencies cover every labelled row. The regression is fitted to about
-    ``fit_rows`` rows at most, as many of each language where there are enough, chosen by a
-    hash of the text; a fifth of them is set aside for the temperature. Rows with a null text
-    or language are ignored. Without labelled rows, everything is ``und``.
+    Feature frequencies cover every labelled row. The regression is fitted to ``fit_rows``
+    different texts at most (but one of each language at least), as many of each language
+    where there are enough, chosen by a hash of the text; a fifth of them is set aside for the
+    temperature. Rows with a null text or language are ignored. Without labelled rows,
+    everything is ``und``.
     """
     labelled = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
-    sizes = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).orderBy("lang").collect()}
-    languages = list(sizes)
+    copies = labelled.groupBy("lang", F.xxhash64("text").alias("hash")).agg(F.count("*").alias("n"))
+    sizes = copies.groupBy("lang").agg(F.sum("n").alias("rows"), F.count("*").alias("texts")).orderBy("lang").collect()
+    languages = [r.lang for r in sizes]
     if not languages:
         return LanguageModel([], np.zeros((FEATURES, 0), np.float32), np.zeros(0))
-    idf = np.log((1 + sum(sizes.values())) / (1 + _document_frequencies(labelled, "text"))) + 1
+    idf = np.log((1 + sum(r.rows for r in sizes)) / (1 + _document_frequencies(labelled, "text"))) + 1
 
     quota = max(fit_rows // len(languages), 1)
-    share = F.create_map(*(F.lit(v) for name, n in sizes.items() for v in (name, min(quota / n, 1.0))))
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    chosen = labelled.where(place < share[F.col("lang")])
+    enough = quota + 6 * quota**0.5 + 12  # expecting so many, a draw practically never falls short of the quota
+    share = F.create_map(*(F.lit(v) for r in sizes for v in (r.lang, min(enough / r.texts, 1.0))))
+    place = F.xxhash64("text") / 2.0**64 + 0.5
+    chosen = labelled.withColumn("place", place).where(F.col("place") <= share[F.col("lang")]).distinct()
 
     def count(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         rows = []
@@ -148,10 +152,11 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", fit_rows: int
         return {name: pa.array([r[i] for r in rows], pa.list_(pa.int32())) for i, name in enumerate(("at", "n"))}
 
     examples = []
-    for row in add_columns(chosen, "at array<int>, n array<int>", count, drop=["text"]).orderBy("lang", "at", "n").limit(2 * fit_rows).collect():
-        at, n = np.array(row["at"], np.int64), np.array(row["n"], float)
-        if len(at):
-            examples.append((np.append(at, FEATURES), np.append(n / n.sum() * idf[at], 0.1), languages.index(row["lang"])))
+    drawn = add_columns(chosen, "at array<int>, n array<int>", count, drop=["text"]).where("size(at) > 0").orderBy("lang", "place").collect()
+    for lang, rows in groupby(drawn, key=lambda row: row["lang"]):
+        for row in islice(rows, quota):
+            at, n = np.array(row["at"], np.int64), np.array(row["n"], float)
+            examples.append((np.append(at, FEATURES), np.append(n / n.sum() * idf[at], 0.1), languages.index(lang)))
     aside, used = examples[::5], [e for i, e in enumerate(examples) if i % 5]
     w = fit_ftrl(used or examples, len(languages))
     model = LanguageModel(languages, (w[:-1] * idf[:, None]).astype(np.float32), w[-1] * 0.1)
