@@ -49,6 +49,36 @@ def test_damaged_archives_are_salvaged():
     assert list(warc.read_archive(b"")) == []
 
 
+def test_intact_records_of_damaged_archives_are_kept():
+    choice = random.Random(2)
+    blocks = [choice.randbytes(3000).hex().encode() for _ in range(6)]
+    records = [gzip.decompress(warc.encode_record({"N": str(i), "WARC-Block-Digest": f"sha1:{warc.payload_digest(b)}"}, b)) for i, b in enumerate(blocks)]
+
+    def numbers(data):
+        found = list(warc.read_archive(data))
+        assert any(isinstance(x, warc.Gap) for x in found)
+        assert all(x.block == blocks[int(x.headers["n"])] and not x.doubtful for x in found if isinstance(x, warc.Record))
+        return "".join(x.headers["n"] for x in found if isinstance(x, warc.Record))
+
+    # All damage below is deliberate. A plain archive with a compressed body loses its first bytes:
+    body = gzip.decompress(warc.encode_record({"N": "x"}, gzip.compress(b"body")))
+    assert numbers(b"damaged" + body[7:] + b"".join(records)) == "012345"
+    # Several records in a member: one is bad, the checksum is bad, the end is missing, or bytes in the middle are bad.
+    bad = records[2].replace(blocks[2][:9], b"corrupted")
+    assert numbers(gzip.compress(b"".join([*records[:2], bad, *records[3:]]))) == "01345"
+    whole = gzip.compress(b"".join(records))
+    other = gzip.compress(records[0])
+    assert numbers(whole[:-8] + b"\0" * 8 + other) == "0123450"
+    assert numbers(whole[: len(whole) * 3 // 4]) == "0123"
+    middle = len(whole) // 2 + 500
+    assert numbers(whole[:middle] + b"\xff" * 40 + whole[middle + 40 :] + other).startswith("012")
+    # Stored bytes are found once, although their version lines can be read in the archive too.
+    assert numbers(gzip.compress(b"".join(records), 0)[:-8] + b"\0" * 8 + other) == "0123450"
+    # Without a digest, nothing vouches for a record of a damaged member.
+    plain = warc.encode_record({"N": "0"}, b"page")
+    assert [x.doubtful for x in warc.read_archive(plain[:-8] + b"\0" * 8) if isinstance(x, warc.Record)] == [True]
+
+
 def test_pages_are_archived(spark, scratch_dir):
     rows = [(1, "http://a/ b", "same"), (2, None, "same"), (3, "u", None), (4, "u", ""), (5, "u", "é" * 100_000), (None, "u", "same")]
     path = os.path.join(scratch_dir, "warc")

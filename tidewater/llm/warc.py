@@ -1,9 +1,9 @@
 """Write pages as WARC archives on any storage Spark can reach, and read damaged ones back.
 
 Every record is a gzip member of its own. The reader checks each member (its CRC and length)
-and each record (block length and digests). Where a check fails, it searches for the next
-valid member, or in plain archives the next version line, goes on from there and reports the
-bytes passed over.
+and each record (block length and digests). Where a check fails, it goes on at the nearest
+member or version line that holds a valid record, and reports the bytes passed over. Of a
+damaged member, it keeps the records that can still be decompressed and pass their checks.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 VERSION = b"WARC/1.1"
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _MEMBER = b"\x1f\x8b\x08"
+_MEMBER_OR_LINE = re.compile(re.escape(_MEMBER) + b"|" + _VERSION_LINE.pattern)
 _END = b"\r\n\r\n"
 _STEP = 1 << 14
 SEGMENT_BYTES = 1 << 20  # records are handed to the writer in runs of about this size
@@ -30,19 +31,28 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 
 @dataclass
 class Record:
-    """A record of an archive and where it begins."""
+    """A record of an archive and where it, or the gzip member that holds it, begins.
+
+    It is ``doubtful`` if that member is damaged and no digest shows that the block is not.
+    """
 
     offset: int
     headers: dict[str, str] = field(default_factory=dict)
     block: bytes = b""
+    doubtful: bool = False
 
 
 @dataclass
 class Gap:
-    """Bytes of an archive that hold no valid record."""
+    """Bytes of an archive that hold no valid record.
+
+    With ``inner``, they are bytes that the gzip member at ``offset`` decompresses to, from
+    that position on.
+    """
 
     offset: int
     length: int
+    inner: int | None = None
 
 
 def payload_digest(payload: bytes) -> str:
@@ -78,47 +88,70 @@ def _parse(data: bytes, at: int) -> tuple[Record, int] | None:
     return Record(at, headers, block), end + len(_END)
 
 
+def _decompress(data: bytes, at: int) -> tuple[bytes, int, bool]:
+    """What the gzip member at ``at`` holds, where reading it ended, and whether it is intact."""
+    member, pieces, read = zlib.decompressobj(31), [], at
+    try:
+        while not member.eof and read < len(data):  # what follows a member is copied, so read on in steps
+            pieces.append(member.decompress(data[read : read + _STEP]))
+            read = min(read + _STEP, len(data))
+        return b"".join(pieces), read - len(member.unused_data), member.eof
+    except zlib.error:
+        member = zlib.decompressobj(31)
+    pieces = [member.decompress(data[x : x + _STEP]) for x in range(at, read, _STEP)]
+    try:
+        while read < len(data):  # a step that fails returns nothing, so take its bytes one by one
+            pieces.append(member.decompress(data[read : read + 1]))
+            read += 1
+    except zlib.error:
+        pass
+    return b"".join(pieces), read, False
+
+
+def _read_member(plain: bytes, offset: int, intact: bool) -> list[Record | Gap]:
+    """Records in the decompressed bytes of a member, and the gaps between; nothing if it has no record."""
+    found: list[Record | Gap] = []
+    at = lost = 0
+    while 0 <= at < len(plain):
+        if parsed := _parse(plain, at):
+            if lost < at:
+                found.append(Gap(offset, at - lost, lost))
+            record, at = parsed
+            lost = at
+            found.append(Record(offset, record.headers, record.block, not intact and "warc-block-digest" not in record.headers))
+        else:
+            following = _VERSION_LINE.search(plain, at + 1)
+            at = following.start() if following else -1
+    if found and lost < len(plain):
+        found.append(Gap(offset, len(plain) - lost, lost))
+    return found
+
+
 def read_archive(data: bytes) -> Iterator[Record | Gap]:
     """Records of a whole archive in order, and the gaps between them."""
-    zipped = data.startswith(_MEMBER) or (b"WARC/1." not in data[:7] and _MEMBER in data)
     at = lost = 0
-    while at < len(data):
-        found: list[Record] = []
-        end = None
-        if zipped:
-            if data.startswith(_MEMBER, at):
-                member = zlib.decompressobj(31)
-                pieces, read = [], at
-                try:
-                    while not member.eof and read < len(data):  # what follows a member is copied, so read on in steps
-                        pieces.append(member.decompress(data[read : read + _STEP]))
-                        read = min(read + _STEP, len(data))
-                    end = read - len(member.unused_data) if member.eof else None
-                except zlib.error:
-                    end = None
-                plain, inner = b"".join(pieces), 0
-                while end and inner < len(plain):
-                    parsed = _parse(plain, inner)
-                    if not parsed:
-                        end = None
-                        break
-                    found.append(Record(at, parsed[0].headers, parsed[0].block))
-                    inner = parsed[1]
+    while 0 <= at < len(data):
+        found: list[Record | Gap] = []
+        end, intact = None, True
+        if data.startswith(_MEMBER, at):
+            plain, stop, intact = _decompress(data, at)
+            found = _read_member(plain, at, intact)
+            if found or (intact and not plain):
+                end = stop
         elif parsed := _parse(data, at):
             found, end = [parsed[0]], parsed[1]
         if end:
             if lost < at:
                 yield Gap(lost, at - lost)
             yield from found
-            at = lost = end
-            continue
-        if zipped:
-            at = data.find(_MEMBER, at + 1)
-        else:
-            following = _VERSION_LINE.search(data, at + 1)
-            at = following.start() if following else -1
-        if at < 0:
-            break
+            lost = end
+            if intact:
+                at = end
+                continue
+        # Reading a damaged member may have run into the next one, so members are searched from
+        # its beginning. Version lines up to where it ended are those of records found already.
+        starts = _MEMBER_OR_LINE.finditer(data, at + 1)
+        at = next((x.start() for x in starts if x[0] == _MEMBER or x.start() >= lost), -1)
     if lost < len(data):
         yield Gap(lost, len(data) - lost)
 
@@ -169,27 +202,28 @@ def write_pages(pages: DataFrame, path: str, page_id: str = "page_id", url: str
     )
 
 
-ARCHIVE_COLUMNS = "file string, offset long, length long, headers map<string,string>, block binary"
+ARCHIVE_COLUMNS = "file string, offset long, length long, headers map<string,string>, block binary, doubtful boolean, inner long"
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Records and gaps of all archives under a folder: ``file, offset, length, headers, block``.
+    """Records and gaps of all archives under a folder, with the columns of ``ARCHIVE_COLUMNS``.
 
     A gap has null ``headers`` and ``block``; ``length`` is that of the gap or of the block.
+    :class:`Record` explains ``doubtful``, and :class:`Gap` ``inner``.
     One archive is read by one task. Empty files have neither.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = [pa.string(), pa.int64(), pa.int64(), pa.map_(pa.string(), pa.string()), pa.binary()]
+        kinds = [pa.string(), pa.int64(), pa.int64(), pa.map_(pa.string(), pa.string()), pa.binary(), pa.bool_(), pa.int64()]
         for batch in batches:
             for file, content in zip(batch.column(0).to_pylist(), batch.column(1)):
                 rows: list[tuple] = []
                 size = 0
                 for x in read_archive(content.as_py()):
                     if isinstance(x, Gap):
-                        rows.append((file, x.offset, x.length, None, None))
+                        rows.append((file, x.offset, x.length, None, None, None, x.inner))
                     else:
-                        rows.append((file, x.offset, len(x.block), list(x.headers.items()), x.block))
+                        rows.append((file, x.offset, len(x.block), list(x.headers.items()), x.block, x.doubtful, None))
                         size += len(x.block)
                     if size > 4 * SEGMENT_BYTES:
                         yield _batch(rows, kinds)
@@ -202,5 +236,5 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _batch(rows: list[tuple], kinds: list[pa.DataType]) -> pa.RecordBatch:
-    names = ["file", "offset", "length", "headers", "block"]
+    names = ["file", "offset", "length", "headers", "block", "doubtful", "inner"]
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
