@@ -1,9 +1,11 @@
 """Deduplication, decontamination and language identification on small made-up texts."""
 
+import base64
 import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tidewater.llm import decontamination, exact_dedup, language, near_duplicates
 
@@ -101,6 +103,23 @@ def test_languages_are_told_apart(spark):
     assert language.train(docs.limit(0)).predict("text") == ("und", 0.0)
 
 
+def test_encoded_texts_are_dropped(spark):
+    syllables = {"aa": ["ba", "lo", "mi", "ne"], "bb": ["schru", "tz", "pf", "en"]}
+    rows = []
+    for i in range(300):
+        choice = random.Random(i)
+        lang = choice.choice(["aa", "bb"])
+        rows.append((i, " ".join("".join(choice.choices(syllables[lang], k=3)) for _ in range(40)), lang))
+    code = base64.b64encode(random.Random(0).randbytes(900)).decode()
+    odd = [(1000, code, None), (1001, code[::-1], None), (1002, "12 !?", "aa"), (1003, None, "bb"), (1004, "OK", None), (1005, "καλημέρα κόσμε " * 9, None)]
+    docs = spark.createDataFrame(rows + odd, "doc_id int, text string, lang string")
+    kept = language.drop_encoded(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == [*range(300), 1004, 1005]
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert language.drop_encoded(unlabelled).count() == 304  # nothing to learn from, so only texts without letters go
+
+
 def test_copies_leave_room_for_other_languages(spark):
     rows = [(" lomi ba" * i, "aa") for i in range(1, 20)] + [(" tzpf schru" * i, "bb") for i in range(1, 20)]
     copied = [("loba milo" + " ba" * 117, "aa")] * 1000  # its hash is small, so it is drawn

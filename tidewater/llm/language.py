@@ -10,7 +10,7 @@ weights at zero; a temperature fitted on rows set aside makes its scores probabi
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby, islice
 
 import numpy as np
@@ -22,6 +22,8 @@ from tidewater.llm.frames import add_columns
 FEATURE_BITS = 15
 FEATURES = 1 << FEATURE_BITS
 UNKNOWN = "und"
+ENCODED = "zxx"  # the language code of what is not language
+SHORT_TEXT = 64  # characters; too few to tell a code from an odd word
 _SLICE = 1 << 20
 
 
@@ -181,3 +183,41 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
         return {"lang_pred": pa.array([f[0] for f in found], pa.string()), "score": pa.array([f[1] for f in found], pa.float64())}
 
     return add_columns(docs, "lang_pred string, score double", predict, drop)
+
+
+def _encoded(texts: DataFrame) -> DataFrame:
+    """Each text, and bytes without any pattern, in base64 and as hexadecimal digits."""
+    noise = F.unhex(F.concat(*(F.sha2(F.concat(F.lit(f"{i} "), F.col("text")), 512) for i in range(8))))
+    plain = F.encode("text", "utf-8")
+    codes = F.array(*(code(x) for x in (noise, plain) for code in (F.base64, F.hex)))
+    return texts.select(F.explode(codes).alias("text"), F.lit(ENCODED).alias("lang"))
+
+
+def drop_encoded(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
+    """``docs`` without null texts, texts without a letter, and encoded data such as base64.
+
+    A model learns to tell the labelled languages from encoded texts. A document goes if the
+    model doubts that it is encoded at most twice as much as it does for 99 % of encoded texts
+    set aside, and less than for 99 % of the documents set aside. Other languages than the labelled ones stay
+    below that, and short texts are always kept. Without labelled rows, so is every text with
+    a letter.
+    """
+    lettered = docs.where(F.col(text).rlike(r"\p{L}"))
+    labelled = lettered.where(F.col(lang).isNotNull()).select(F.col(text).alias("text"), F.col(lang).alias("lang"))
+    n = labelled.count()
+    if not n:
+        return lettered
+    place = F.xxhash64("text", F.lit("aside")) / 2.0**64 + 0.5
+    aside, drawn = min(300 / n, 0.2), min(1300 / n, 1.0)
+    tried, shown = labelled.where(place <= aside).distinct(), labelled.where((place > aside) & (place <= drawn)).distinct()
+    model = train(labelled.where(place > aside).unionByName(_encoded(shown)), "text", "lang")
+    model = replace(model, temperature=1.0)  # the fitted one makes nearly all scores 1, which can't be compared
+
+    sure = F.when(F.col("lang_pred") == ENCODED, F.col("score")).otherwise(0.0)
+    scored = identify_languages(tried.unionByName(_encoded(tried)).where(F.length("text") >= SHORT_TEXT), model, drop=["text"])
+    codes, texts = (F.when(is_code, sure) for is_code in (F.col("lang") == ENCODED, F.col("lang") != ENCODED))
+    least, most = scored.agg(F.percentile(codes, 0.01), F.percentile(texts, 0.99)).first()
+    if least is None:  # too few rows to set any aside
+        return lettered
+    found = identify_languages(lettered, model)
+    return found.where((F.length(text) < SHORT_TEXT) | (1 - sure > 2 * (1 - least)) | (sure <= (most or 0.0))).select(docs.columns)
