@@ -58,6 +58,17 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_common_passages_connect_nothing(spark, scratch_dir):
+    passage = words(1, 20)
+    texts = [passage + words(2, 30), passage + words(2, 30) + ["end"], *(passage + words(i, 30) for i in range(3, 40))]
+    rest = spark.createDataFrame([(0, i, " ".join(t)) for i, t in enumerate(texts)], "root long, doc_id long, text string")
+    edges = near_duplicates._sharing_rare_shingles(rest, 80, f"{scratch_dir}/shingles")
+    assert {tuple(r) for r in edges.collect()} == {(1, 0)}
+    # All uses of a shingle in one task would be slow for a passage of many documents.
+    plan = edges._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window [dense_rank" in plan and "Window [count" not in plan
+
+
 def test_links_within_a_region():
     choice = random.Random(6)
     sets = [np.unique(np.array(choice.sample(range(24), choice.randint(14, 20)), np.uint64)) for _ in range(150)]

@@ -144,7 +144,7 @@ def _compare_with_pivots(placed: DataFrame, percent: int, folder: str) -> tuple[
     return measured.where("linked").selectExpr("doc_id a", "root b"), rest
 
 
-def _sharing_rare_shingles(rest: DataFrame, percent: int) -> DataFrame:
+def _sharing_rare_shingles(rest: DataFrame, percent: int, folder: str) -> DataFrame:
     """Edges ``a, b`` that connect all documents of a region that may be similar.
 
     With the shingles of a region ordered by their use, two sets of similarity t share one
@@ -161,7 +161,10 @@ def _sharing_rare_shingles(rest: DataFrame, percent: int) -> DataFrame:
     each = add_columns(texts, "shingles array<long>", shingles, drop=["text"]).select(
         "root", "doc_id", "version", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")
     )
-    used = each.withColumn("uses", F.count("*").over(Window.partitionBy("root", "shingle"))).where("uses > 1")
+    each = materialize(rest.sparkSession, each, folder)
+    # counted before they are dealt out, as a passage may be in most documents of a region
+    uses = each.groupBy("root", "shingle").agg(F.count("*").alias("uses")).where("uses > 1")
+    used = each.join(uses, ["root", "shingle"])
     from_commonest = Window.partitionBy("doc_id", "version").orderBy(F.desc("uses"), F.desc("shingle"))
     rare = used.withColumn("place", F.dense_rank().over(from_commonest)).where(100 * F.col("place") >= percent * F.col("n"))
     return _edges_to_smallest(rare, "root", "shingle")
@@ -236,7 +239,7 @@ def near_duplicate_classes(
 
     # the only time that all texts move
     found, rest = _compare_with_pivots(_place(source, regions), percent, f"{run}/first")
-    rarest = materialize(spark, connected_components(_sharing_rare_shingles(rest, percent), f"{run}/parts"), f"{run}/divided")
+    rarest = materialize(spark, connected_components(_sharing_rare_shingles(rest, percent, f"{run}/shingles"), f"{run}/parts"), f"{run}/divided")
     more, rest = _compare_with_pivots(_place(rest.select("doc_id", "text"), rarest), percent, f"{run}/second")
     links = found.unionByName(more).unionByName(_join_rest(rest, percent))
     classes = connected_components(links, f"{run}/links")
