@@ -76,3 +76,11 @@ def test_spark_operators(spark, tokenizer_dir, scratch_dir):
 
     none = docs.limit(0)
     assert packing.pack_documents(none, path, end_id=9).count() == token_counts.count_tokens(none, path).count() == 0
+
+
+def test_frequent_ids_take_few_bits():
+    choice = np.random.default_rng(3)
+    ids = choice.choice([40_000, 41_111, 47_000, 48_123], 100_000)  # two bits each
+    codes = encode_blocks(ids)
+    assert (decode_blocks(codes, len(ids)) == ids).all()
+    assert 8 * sum(map(len, codes)) < 3 * len(ids)

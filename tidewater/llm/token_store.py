@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tidewater.llm.id_codec import decode_blocks, encode_blocks
 from tidewater.llm.pretokens import piece_table
 
-MAGIC = b"TWIDS\x00\x01\n"
+MAGIC = b"TWIDS\x00\x02\n"
 MARKER = b"\n--end of segment--\n"
 _HEADER = struct.Struct("<8sQQQII")  # magic, documents, ids, blocks, index bytes, index CRC-32
 SEGMENT_IDS = 1 << 22
