@@ -29,6 +29,17 @@ def test_ids_equal_the_library(tokenizer_dir, name):
     assert got == list(enumerate(want))
 
 
+def test_words_made_to_share_a_hash(tokenizer_dir):
+    """Made-up words of equal power sums, which polynomial hashes of 64 bits can't tell apart."""
+    one, other = "a", "b"
+    for _ in range(10):
+        one, other = one + other, other + one
+    table = PieceTable(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
+    want = [e.ids for e in table.tokenizer.encode_batch([one, other], add_special_tokens=False)]
+    assert want[0] != want[1]
+    assert [ids.tolist() for _, ids in table.encode([one, other])] == want
+
+
 def test_codec_round_trip_and_damage():
     rng = np.random.default_rng(1)
     for n in (0, 1, BLOCK_IDS - 1, BLOCK_IDS, BLOCK_IDS + 1, 3 * BLOCK_IDS):

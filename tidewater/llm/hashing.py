@@ -1,26 +1,16 @@
-"""64-bit hashes of many segments of one array at a time."""
+"""64-bit hashes of many segments of one text at a time."""
 
 from __future__ import annotations
 
-import numpy as np
-
-_BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so it has an inverse modulo 2**64
-_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
-_powers = np.ones(1, np.uint64), np.ones(1, np.uint64)
+import hashlib
 
+import numpy as np
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first n powers of the base and of its inverse, kept for later calls."""
-    global _powers
-    if len(_powers[0]) < n:
-        size = max(n, 1 << 16)
-        tables = []
-        for base in (_BASE, _INVERSE):
-            steps = np.full(size, base, np.uint64)
-            steps[0] = 1
-            tables.append(np.cumprod(steps, dtype=np.uint64))
-        _powers = tables[0], tables[1]
-    return _powers
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
+_STEP = np.uint64(0xD6E8FEB86659FD93)
+_LONG = 64  # bytes; longer segments, which are rare, are hashed one by one
+# masks that keep the first 0 to 8 bytes of a little-endian word
+_FIRST_BYTES = np.array([(1 << (8 * n)) - 1 for n in range(9)], np.uint64)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -32,15 +22,35 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def symbol_values(n: int) -> np.ndarray:
     """A fixed pseudo-random 64-bit value for each of n symbols."""
-    return mix(np.arange(1, n + 1, dtype=np.uint64) * _BASE)
+    return mix(np.arange(1, n + 1, dtype=np.uint64) * _SPREAD)
 
 
-def segment_hashes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Hash of ``values[starts[i]:starts[i + 1]]`` for each i; the last segment runs to the end.
+def segment_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray, key: int = 0) -> np.ndarray:
+    """Hash of ``data[starts[i]:ends[i]]`` for each i; equal segments hash alike.
 
-    Equal segments hash alike wherever they stand. ``starts`` ascends strictly.
+    Eight bytes are mixed in at a time, so no simple rule makes different segments collide.
+    Under a secret random ``key``, nobody can prepare such segments.
     """
     if not len(starts):
         return np.empty(0, np.uint64)
-    up, down = _power_tables(len(values))
-    return np.add.reduceat(values * up[: len(values)], starts) * down[starts]
+    eights = np.ndarray((len(data) + 1,), "<u8", data + bytes(8), 0, (1,))
+    left = ends - starts
+    hashes = mix(left.astype(np.uint64) * _SPREAD + np.uint64(key))
+    for i in np.flatnonzero(left > _LONG).tolist():
+        digest = hashlib.blake2b(data[starts[i] : ends[i]], digest_size=8, key=key.to_bytes(8, "little")).digest()
+        hashes[i] = int.from_bytes(digest, "little")
+    some = np.flatnonzero((left > 0) & (left <= _LONG))
+    at, left = starts[some], left[some]
+    while len(some):
+        hashes[some] = mix(hashes[some] ^ (eights[at] & _FIRST_BYTES[np.minimum(left, 8)]))
+        more = left > 8
+        some, at, left = some[more], at[more] + 8, left[more] - 8
+    return hashes
+
+
+def run_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
+    """Hash of every n neighbouring hashes, in their order; none if there are fewer."""
+    result = np.full(max(len(hashes) - n + 1, 0), np.uint64(n))
+    for i in range(n):
+        result = mix(result * _STEP + hashes[i : len(result) + i])
+    return result

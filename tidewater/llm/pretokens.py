@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import re
+import secrets
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
@@ -20,7 +21,7 @@ from itertools import chain
 import numpy as np
 from tokenizers import Regex, Tokenizer, pre_tokenizers
 
-from tidewater.llm.hashing import segment_hashes, symbol_values
+from tidewater.llm.hashing import segment_hashes
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
 
@@ -28,7 +29,7 @@ OTHER, LETTER, NUMBER, SPACE = range(4)
 # runs, single digits, and runs of anything else but white space.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
-SLICE_CHARS = 1 << 20  # texts are cut in slices of about this many characters
+SLICE_CHARS = 1 << 17  # texts are cut in slices of about this many characters
 KNOWN_MAX = 1 << 21  # pre-tokens kept before starting over
 SLOT_BITS = 22  # a pre-token is found again in the slot that its hash names
 _TO_SLOT = np.uint64(64 - SLOT_BITS)
@@ -100,7 +101,7 @@ class PieceTable:
         longest_first = sorted(self.special, key=len, reverse=True)
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if added else None
         self.classes = CharacterClasses()
-        self.values = symbol_values(0x110000)
+        self.key = secrets.randbits(63)  # so that no text can hold words prepared to share a hash
         self.letters = _byte_letters()
         self.clear()
 
@@ -140,7 +141,7 @@ class PieceTable:
     def slices(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """``(text number, entry)`` of every pre-token in order, for slices of the texts.
 
-        A slice holds about a million characters: many short texts or part of a long one.
+        A slice holds about ``SLICE_CHARS`` characters: many short texts or part of a long one.
         Entries are valid until the next slice is taken.
         """
         owners: list[int] = []
@@ -183,13 +184,15 @@ class PieceTable:
         points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
         ends = np.cumsum([len(p) for p in parts])
         starts, kinds = self._cut(points, ends)
-        hashes = segment_hashes(self.values[points], starts)
         bounds = np.append(starts, len(points))
         if self.words_only:
             kept = np.flatnonzero(kinds[starts] != SPACE)
         else:
             kept = np.arange(len(starts))
-        hashes = hashes[kept]
+        # hashed in one byte a character where that suffices, else in four
+        width = 1 if text.isascii() else 4
+        data = text.encode() if width == 1 else points.tobytes()
+        hashes = segment_hashes(data, bounds[kept] * width, bounds[kept + 1] * width, self.key + width)
         slots = (hashes >> _TO_SLOT).astype(np.int64)
         entries = self.slot_entry[slots]
         unknown = np.flatnonzero(self.slot_key[slots] != hashes)

@@ -7,32 +7,27 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from tidewater.llm.hashing import mix, segment_hashes, symbol_values
+from tidewater.llm.hashing import run_hashes, segment_hashes
 
 SHINGLE_WORDS = 5
 _SLICE = 1 << 20
 _SPACE = re.compile(rb"[\x20\x09-\x0D]")
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
-_VALUES = np.where(_IS_WORD, symbol_values(256), np.uint64(0))
-_STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
-def _word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Where the words of a lower-cased text begin, and a hash of each."""
-    points = np.frombuffer(data, np.uint8)
-    word = _IS_WORD[points]
-    begins = word.copy()
-    begins[1:] &= ~word[:-1]
-    starts = np.flatnonzero(begins)
-    return starts, mix(segment_hashes(_VALUES[points], starts))
+def word_bounds(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a text, separated by ASCII white space, begin and end."""
+    word = np.zeros(len(data) + 2, np.int8)
+    word[1:-1] = _IS_WORD[np.frombuffer(data, np.uint8)]
+    change = np.diff(word)
+    return np.flatnonzero(change == 1), np.flatnonzero(change == -1)
 
 
-def _shingled(words: np.ndarray, n: int) -> np.ndarray:
-    result = np.full(len(words) - n + 1, np.uint64(n))
-    for i in range(n):
-        result = mix(result * _STEP + words[i : len(result) + i])
-    return result
+def _word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a lower-cased text begin, and a hash of each."""
+    starts, ends = word_bounds(data)
+    return starts, segment_hashes(data, starts, ends)
 
 
 def shingle_sets(texts: list[str | None]) -> Iterator[np.ndarray]:
@@ -65,7 +60,7 @@ def shingle_sets(texts: list[str | None]) -> Iterator[np.ndarray]:
 
 
 def _distinct(words: np.ndarray) -> np.ndarray:
-    return np.unique(_shingled(words, min(SHINGLE_WORDS, len(words)))) if len(words) else words
+    return np.unique(run_hashes(words, min(SHINGLE_WORDS, len(words)))) if len(words) else words
 
 
 def _sets(texts: list[bytes]) -> Iterator[np.ndarray]:
@@ -73,7 +68,7 @@ def _sets(texts: list[bytes]) -> Iterator[np.ndarray]:
         return
     starts, words = _word_hashes(b" ".join(texts))
     bounds = np.searchsorted(starts, np.cumsum([0, *(len(t) + 1 for t in texts)])).tolist()
-    shingles = _shingled(words, SHINGLE_WORDS) if len(words) >= SHINGLE_WORDS else None
+    shingles = run_hashes(words, SHINGLE_WORDS)
     for a, b in zip(bounds[:-1], bounds[1:]):
         if b - a >= SHINGLE_WORDS:
             yield np.unique(shingles[a : b - SHINGLE_WORDS + 1])
