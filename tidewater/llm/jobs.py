@@ -11,14 +11,14 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import compress, groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import StructType
 
-from tidewater.llm import chat, decontamination, exact_dedup, language, near_duplicates, packing, token_counts, token_store, url_rules, warc
+from tidewater.llm import chat, decontamination, exact_dedup, language, near_duplicates, packing, repeats, token_counts, token_store, url_rules, warc
 from tidewater.llm.frames import add_columns
 from tidewater.session import configure, work_dir
 from tidewater.sources.tables import materialize, read_table
@@ -183,3 +183,25 @@ def identify_document_languages(spark: SparkSession, tables: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Per document: its number of five-word shingles and the class of texts it belongs to."""
     return near_duplicates.near_duplicate_classes(_documents(spark, tables))
+
+
+def remove_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: its words, those that an earlier document holds in a row of 13, and a digest of the rest."""
+    found = repeats.find_repeats(_documents(spark, tables).select("doc_id", "text"))
+
+    def digest(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+        n_words, n_removed, sums = [], [], []
+        for text, factors in zip(batch.column("text").to_pylist(), batch.column("factors").to_pylist()):
+            words = (text or "").encode().split()  # of bytes: at ASCII white space only
+            if factors:
+                kept = repeats.kept_words(len(words), factors)
+                n_removed.append(len(words) - int(kept.sum()))
+                n_words.append(len(words))
+                words = compress(words, kept.tolist())
+            else:
+                n_removed.append(0)
+                n_words.append(len(words))
+            sums.append(hashlib.sha256(b" ".join(words)).hexdigest())
+        return {"n_words": pa.array(n_words, pa.int64()), "n_removed": pa.array(n_removed, pa.int64()), "kept_sha256": pa.array(sums, pa.string())}
+
+    return add_columns(found, "n_words long, n_removed long, kept_sha256 string", digest, drop=["text", "factors"])
