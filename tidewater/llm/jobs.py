@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import StructType
 
-from tidewater.llm import chat, decontamination, exact_dedup, language, near_duplicates, packing, repeats, token_counts, token_store, url_rules, warc
+from tidewater.llm import chat, decontamination, exact_dedup, language, near_duplicates, packing, repeats, token_counts, token_store, url_rules, warc, whitening
 from tidewater.llm.frames import add_columns
 from tidewater.session import configure, work_dir
 from tidewater.sources.tables import materialize, read_table
@@ -205,3 +205,27 @@ def remove_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
         return {"n_words": pa.array(n_words, pa.int64()), "n_removed": pa.array(n_removed, pa.int64()), "kept_sha256": pa.array(sums, pa.string())}
 
     return add_columns(found, "n_words long, n_removed long, kept_sha256 string", digest, drop=["text", "factors"])
+
+
+def whiten_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Every usable embedding on the eight main components, with what these explain.
+
+    Entries are taken as fixed-point numbers in steps of 1/1024. Vectors that are null, hold
+    null or non-finite entries, or have another length than the longest, are left out.
+    """
+    configure(spark)
+    rows = read_table(spark, tables, "embeddings").select("vec_id", "embedding")
+    finite = F.forall("embedding", lambda c: F.coalesce(F.abs(c) < float("inf"), F.lit(False)))
+    size = rows.where(finite).agg(F.max(F.size("embedding"))).first()[0] or 0
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 1024).cast("long") + 100_000)
+    vectors = rows.where(finite & (F.size("embedding") == size)).select("vec_id", steps.alias("x"))
+    model = whitening.fit_whitening(vectors, "x")
+    if model is None:
+        return spark.createDataFrame([], StructType([rows.schema["vec_id"], *StructType.fromDDL(
+            "component int, n long, deviation long, whitened double, explained double, identity_error double")]))
+    error = whitening.identity_error(vectors, "x", model)
+    explained = F.array(*(F.lit(float(v / model.total_variance)) for v in model.variances))
+    return whitening.whiten(vectors, "x", model).select(
+        "vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")
+    ).select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+             F.get(explained, F.col("at")).alias("explained"), F.lit(error).alias("identity_error"))
