@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import StructType
 
-from tidewater.llm import chat, decontamination, exact_dedup, language, near_duplicates, packing, repeats, token_counts, token_store, url_rules, warc, whitening
+from tidewater.llm import chat, decontamination, exact_dedup, importance, language, near_duplicates, packing, repeats, token_counts, token_store, url_rules, warc, whitening
 from tidewater.llm.frames import add_columns
 from tidewater.session import configure, work_dir
 from tidewater.sources.tables import materialize, read_table
@@ -229,3 +229,10 @@ def whiten_embeddings(spark: SparkSession, tables: str) -> DataFrame:
         "vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")
     ).select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
              F.get(explained, F.col("at")).alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def draw_like_benchmark(spark: SparkSession, tables: str) -> DataFrame:
+    """Draw 5 % of the documents by likeness to the benchmark; weight, score and rank of each."""
+    docs = _documents(spark, tables).select("doc_id", "text")
+    drawn = importance.resample(docs, read_table(spark, tables, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
