@@ -18,12 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from tidewater.llm.frames import add_columns
+from tidewater.session import work_dir
+from tidewater.sources.tables import materialize
 
 FEATURE_BITS = 15
 FEATURES = 1 << FEATURE_BITS
 UNKNOWN = "und"
 ENCODED = "zxx"  # the language code of what is not language
-SHORT_TEXT = 64  # characters; too few to tell a code from an odd word
 _SLICE = 1 << 20
 
 
@@ -72,24 +73,25 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=-1, keepdims=True)
 
 
-def _document_frequencies(texts: DataFrame, text: str) -> np.ndarray:
-    """In how many of the texts each feature occurs."""
+def document_frequencies(docs: DataFrame, text: str = "text") -> np.ndarray:
+    """In how many texts each feature occurs; the last entry counts the texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros(FEATURES, np.int64)
-        seen = np.zeros(FEATURES, bool)
+        found = np.zeros(FEATURES + 1, np.int64)
+        seen = np.zeros(FEATURES + 1, bool)
         for batch in batches:
             for value in batch.column(0).to_pylist():
                 seen[:] = False
+                seen[FEATURES] = True
                 for grams in _features(value or ""):
                     seen[grams] = True
                 found += seen
         at = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(found[at])], ["feature", "n"])
 
-    rows = texts.select(text).mapInArrow(count, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n")).collect()
-    result = np.zeros(FEATURES)
-    for row in rows:  # at most FEATURES rows
+    rows = docs.select(text).mapInArrow(count, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n")).collect()
+    result = np.zeros(FEATURES + 1)
+    for row in rows:  # at most FEATURES + 1 rows
         result[row.feature] = row.n
     return result
 
@@ -120,10 +122,13 @@ def fit_ftrl(
     return weights(slice(None))
 
 
-def train(docs: DataFrame, text: str = "text", lang: str = "lang", fit_rows: int = 4000) -> LanguageModel:
+def train(
+    docs: DataFrame, text: str = "text", lang: str = "lang", fit_rows: int = 4000, frequencies: np.ndarray | None = None
+) -> LanguageModel:
     """Fit a model to the labelled rows of ``docs``.
 
-    Feature frequencies cover every labelled row. The regression is fitted to ``fit_rows``
+    Feature frequencies cover every labelled row, unless the ``document_frequencies`` of a larger
+    corpus are given. The regression is fitted to ``fit_rows``
     different texts at most (but one of each language at least), as many of each language
     where there are enough, chosen by a hash of the text; a fifth of them is set aside for the
     temperature. Rows with a null text or language are ignored. Without labelled rows,
@@ -135,7 +140,9 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", fit_rows: int
     languages = [r.lang for r in sizes]
     if not languages:
         return LanguageModel([], np.zeros((FEATURES, 0), np.float32), np.zeros(0))
-    idf = np.log((1 + sum(r.rows for r in sizes)) / (1 + _document_frequencies(labelled, "text"))) + 1
+    if frequencies is None:
+        frequencies = document_frequencies(labelled)
+    idf = np.log((1 + frequencies[-1]) / (1 + frequencies[:-1])) + 1
 
     quota = max(fit_rows // len(languages), 1)
     enough = quota + 6 * quota**0.5 + 12  # expecting so many, a draw practically never falls short of the quota
@@ -150,14 +157,14 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", fit_rows: int
             for grams in _features(value):
                 counts += np.bincount(grams, minlength=FEATURES)
             at = np.flatnonzero(counts)
-            rows.append((at.astype(np.int32), counts[at].astype(np.int32)))
-        return {name: pa.array([r[i] for r in rows], pa.list_(pa.int32())) for i, name in enumerate(("at", "n"))}
+            rows.append((at.astype("<i4").tobytes(), counts[at].astype("<i4").tobytes()))
+        return {name: pa.array([r[i] for r in rows], pa.binary()) for i, name in enumerate(("at", "n"))}
 
     examples = []
-    drawn = add_columns(chosen, "at array<int>, n array<int>", count, drop=["text"]).where("size(at) > 0").orderBy("lang", "place").collect()
+    drawn = add_columns(chosen, "at binary, n binary", count, drop=["text"]).where("octet_length(at) > 0").orderBy("lang", "place").collect()
     for lang, rows in groupby(drawn, key=lambda row: row["lang"]):
         for row in islice(rows, quota):
-            at, n = np.array(row["at"], np.int64), np.array(row["n"], float)
+            at, n = (np.frombuffer(row[name], "<i4").astype(kind) for name, kind in (("at", np.int64), ("n", float)))
             examples.append((np.append(at, FEATURES), np.append(n / n.sum() * idf[at], 0.1), languages.index(lang)))
     aside, used = examples[::5], [e for i, e in enumerate(examples) if i % 5]
     w = fit_ftrl(used or examples, len(languages))
@@ -171,8 +178,10 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", fit_rows: int
     return model
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text", drop: Sequence[str] = ()) -> DataFrame:
-    """Add ``lang_pred`` and ``score``, its probability, to every row.
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, text: str = "text", drop: Sequence[str] = (), prefix: str = ""
+) -> DataFrame:
+    """Add ``lang_pred`` and ``score``, its probability, to every row, under these names after ``prefix``.
 
     Whole texts are read. A null text or one without a letter is ``und`` with a score of 0.
     Given columns of these names are replaced.
@@ -180,9 +189,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
 
     def predict(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         found = [model.predict(t) for t in batch.column(text).to_pylist()]
-        return {"lang_pred": pa.array([f[0] for f in found], pa.string()), "score": pa.array([f[1] for f in found], pa.float64())}
+        return {prefix + "lang_pred": pa.array([f[0] for f in found], pa.string()), prefix + "score": pa.array([f[1] for f in found], pa.float64())}
 
-    return add_columns(docs, "lang_pred string, score double", predict, drop)
+    return add_columns(docs, f"{prefix}lang_pred string, {prefix}score double", predict, drop)
 
 
 def _encoded(texts: DataFrame) -> DataFrame:
@@ -193,31 +202,42 @@ def _encoded(texts: DataFrame) -> DataFrame:
     return texts.select(F.explode(codes).alias("text"), F.lit(ENCODED).alias("lang"))
 
 
-def drop_encoded(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
+def drop_encoded(docs: DataFrame, text: str = "text", lang: str = "lang", min_chars: int = 64, fit_rows: int = 4000) -> DataFrame:
     """``docs`` without null texts, texts without a letter, and encoded data such as base64.
 
     A model learns to tell the labelled languages from encoded texts. A document goes if the
     model doubts that it is encoded at most twice as much as it does for 99 % of encoded texts
-    set aside, and less than for 99 % of the documents set aside. Other languages than the labelled ones stay
-    below that, and short texts are always kept. Without labelled rows, so is every text with
-    a letter.
+    set aside, and less than for 99 % of the documents set aside. Other languages than the
+    labelled ones stay below that. Texts of fewer than ``min_chars`` characters are too short
+    to tell a code from an odd word; all of them with a letter are kept. Without labelled rows, so is every
+    text with a letter.
+
+    Feature frequencies cover all labelled texts with a letter; the model is fitted to a sample
+    of about ``fit_rows`` of them, drawn by a hash of the text, and 300 more are set aside.
     """
+    spark = docs.sparkSession
     lettered = docs.where(F.col(text).rlike(r"\p{L}"))
     labelled = lettered.where(F.col(lang).isNotNull()).select(F.col(text).alias("text"), F.col(lang).alias("lang"))
-    n = labelled.count()
+    frequencies = document_frequencies(labelled)
+    n = frequencies[-1]
     if not n:
         return lettered
     place = F.xxhash64("text", F.lit("aside")) / 2.0**64 + 0.5
-    aside, drawn = min(300 / n, 0.2), min(1300 / n, 1.0)
-    tried, shown = labelled.where(place <= aside).distinct(), labelled.where((place > aside) & (place <= drawn)).distinct()
-    model = train(labelled.where(place > aside).unionByName(_encoded(shown)), "text", "lang")
+    aside, drawn = min(300 / n, 0.2), min((300 + fit_rows) / n, 1.0)
+    sample = labelled.withColumn("place", place).where(F.col("place") <= drawn).distinct()
+    sample = materialize(spark, sample, work_dir(spark, "language") + "/sample")
+    tried, shown = (sample.where(part).drop("place") for part in (F.col("place") <= aside, F.col("place") > aside))
+    coded = sample.where((F.col("place") > aside) & (F.col("place") <= aside + (drawn - aside) / 4)).drop("place")  # gives four codes each
+    model = train(shown.unionByName(_encoded(coded)), "text", "lang", fit_rows, frequencies)
     model = replace(model, temperature=1.0)  # the fitted one makes nearly all scores 1, which can't be compared
 
-    sure = F.when(F.col("lang_pred") == ENCODED, F.col("score")).otherwise(0.0)
-    scored = identify_languages(tried.unionByName(_encoded(tried)).where(F.length("text") >= SHORT_TEXT), model, drop=["text"])
+    sure = F.when(F.col("__lang_pred") == ENCODED, F.col("__score")).otherwise(0.0)
+    long_enough = F.length(text) >= min_chars
+    trial = tried.unionByName(_encoded(tried)).where(F.length("text") >= min_chars)
+    scored = identify_languages(trial, model, drop=["text"], prefix="__")
     codes, texts = (F.when(is_code, sure) for is_code in (F.col("lang") == ENCODED, F.col("lang") != ENCODED))
     least, most = scored.agg(F.percentile(codes, 0.01), F.percentile(texts, 0.99)).first()
     if least is None:  # too few rows to set any aside
         return lettered
-    found = identify_languages(lettered, model)
-    return found.where((F.length(text) < SHORT_TEXT) | (1 - sure > 2 * (1 - least)) | (sure <= (most or 0.0))).select(docs.columns)
+    found = identify_languages(lettered, model, text, prefix="__")
+    return found.where(~long_enough | (1 - sure > 2 * (1 - least)) | (sure <= (most or 0.0))).select(docs.columns)

@@ -10,7 +10,7 @@ import numpy as np
 from tidewater.llm.hashing import run_hashes, segment_hashes
 
 SHINGLE_WORDS = 5
-_SLICE = 1 << 20
+_SLICE = 1 << 18
 _SPACE = re.compile(rb"[\x20\x09-\x0D]")
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
