@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -40,9 +43,15 @@ def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet to ``path`` and read it back, cutting its lineage.
 
     Use a folder on shared storage (under the checkpoint folder): a lost executor then
-    only re-reads files, and later steps never recompute ``df`` from changed inputs.
+    only re-reads files, and later steps never recompute ``df`` from changed inputs. The
+    shuffle files that led to it are deleted at once: a job of many steps would fill the disks.
     """
-    df.write.mode("overwrite").parquet(path)
+    previous = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.mode("overwrite").parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, previous)
     # the schema is known: reading it back needs no footer inference
     return spark.read.schema(df.schema).parquet(path)
 
