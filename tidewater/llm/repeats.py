@@ -6,16 +6,18 @@ every document may copy from those with smaller ids. It is indexed by windows of
 in blocks that Spark deals out by hash.
 
 1. Of the five-word runs within each window, the one with the smallest hash is its anchor.
-   Equal windows have equal anchors, and neighbouring windows mostly share theirs, so there
-   is one anchor to about five words. Most occur in a single document; their windows can't
-   repeat and go no further.
-2. The windows of shared anchors are indexed: each with the smallest id that holds it.
-3. A document's windows that an earlier one holds are joined to factors, each as long as
-   the source stays the same. Windows that cross from one factor to the next are looked up
-   like all others, so no repeated word is missed at a border.
-
-Copies are folded before they are shuffled, and only hashes of windows and the texts of the
-documents concerned move.
+   Equal windows have equal anchors. Neighbouring windows mostly share theirs and form a
+   stretch of about five. Most anchors occur in a single document; their windows can't repeat
+   and go no further.
+2. A stretch that an earlier document holds as a whole is settled by one comparison. That
+   leaves each different stretch once, in the first document that holds it.
+3. The windows of these are compared one by one, since copied passages begin and end anywhere.
+4. Windows found in an earlier document are joined to factors, each as long as the source
+   stays the same. Those that cross from one factor to the next are looked up like all
+   others, so no repeated word is missed at a border.
+
+Copies are folded before they are shuffled. Each step is stored, so that the disk holds the
+shuffle of one step at a time.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from tidewater.llm.frames import add_columns
-from tidewater.llm.hashing import run_hashes, segment_hashes
+from tidewater.llm.hashing import mix, run_hashes, segment_hashes
 from tidewater.llm.shingles import word_bounds
 from tidewater.session import work_dir
 from tidewater.sources.tables import materialize
@@ -54,8 +56,21 @@ def _anchors(words: np.ndarray, window: int) -> np.ndarray:
     return least
 
 
-def _windows_of_shared_anchors(docs: DataFrame, window: int) -> DataFrame:
-    """``doc_id, anchor, window`` for each window that another document may hold."""
+def _stretches(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A document's windows and their anchors, where stretches of one anchor begin, and their hashes."""
+    windows, anchors = run_hashes(words, window), _anchors(words, window)
+    here = np.arange(len(anchors))
+    new = np.append(True, anchors[1:] != anchors[:-1])[: len(anchors)]
+    # no longer than a window, so that the first and the last window hold all its words
+    new |= (here - np.maximum.accumulate(np.where(new, here, 0))) % window == 0
+    starts = np.flatnonzero(new)
+    lengths = np.diff(starts, append=len(anchors))
+    ends = windows[starts + lengths - 1]
+    return windows, anchors, starts, mix(mix(windows[starts] + lengths.astype(np.uint64)) ^ ends)
+
+
+def _shared_anchors(docs: DataFrame, window: int) -> DataFrame:
+    """``doc_id, shared``: those of its anchors that another document has too."""
 
     def anchors(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         found = [np.unique(_anchors(_words(t)[3], window)).view(np.int64) for t in batch.column("text").to_pylist()]
@@ -64,28 +79,38 @@ def _windows_of_shared_anchors(docs: DataFrame, window: int) -> DataFrame:
     each = add_columns(docs, "anchors array<long>", anchors, drop=["text"]).select("doc_id", F.explode("anchors").alias("anchor"))
     holders = each.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     shared = each.join(holders.where("first < last").select("anchor"), "anchor", "left_semi")
-    marks = shared.groupBy("doc_id").agg(F.collect_set("anchor").alias("shared"))
+    return shared.groupBy("doc_id").agg(F.collect_set("anchor").alias("shared"))
+
 
-    def windows(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        anchors, hashes = [], []
+def _shared_stretches(docs: DataFrame, marks: DataFrame, window: int) -> DataFrame:
+    """``doc_id, hash, windows`` for each different stretch of a document with a shared anchor."""
+
+    def cut(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+        hashes, contents = [], []
         for text, marked in zip(batch.column("text").to_pylist(), batch.column("shared")):
-            words = _words(text)[3]
-            found = _anchors(words, window)
-            at = np.flatnonzero(np.isin(found, marked.values.to_numpy().view(np.uint64)))
-            distinct, first = np.unique(run_hashes(words, window)[at], return_index=True)
-            anchors.append(found[at][first].view(np.int64))
+            windows, anchors, starts, stretches = _stretches(_words(text)[3], window)
+            bounds = np.append(starts, len(windows)).tolist()
+            at = np.flatnonzero(np.isin(anchors[starts], marked.values.to_numpy().view(np.uint64)))
+            distinct, first = np.unique(stretches[at], return_index=True)
             hashes.append(distinct.view(np.int64))
-        return {"anchors": pa.array(anchors, _LONGS), "windows": pa.array(hashes, _LONGS)}
+            contents.append([windows[bounds[i] : bounds[i + 1]].view(np.int64) for i in at[first].tolist()])
+        return {"hash": pa.array(hashes, _LONGS), "windows": pa.array(contents, pa.list_(_LONGS))}
+
+    listed = add_columns(docs.join(marks, "doc_id"), "hash array<long>, windows array<array<long>>", cut, drop=["text", "shared"])
+    return listed.select("doc_id", F.inline(F.arrays_zip("hash", "windows")))
 
-    listed = add_columns(docs.join(marks, "doc_id"), "anchors array<long>, windows array<long>", windows, drop=["text", "shared"])
-    return listed.select("doc_id", F.inline(F.arrays_zip("anchors", "windows"))).toDF("doc_id", "anchor", "window")
+
+def _first_holders(rows: DataFrame) -> DataFrame:
+    """``hash, source``: the smallest id of each hash that several documents hold."""
+    holders = rows.groupBy("hash").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"))
+    return holders.where("source < last").drop("last")
 
 
 def find_repeats(docs: DataFrame, window: int = WINDOW_WORDS, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Add ``factors`` to every row of ``docs``: the runs of words that earlier documents hold.
 
     A factor has its ``start`` (number of its first word, from 0), its ``length`` in words and
-    its ``source``, the smallest id that holds its words. Factors stand in order and overlap by
+    its ``source``, the id of an earlier document that holds its words. Factors stand in order and overlap by
     less than a window. Words are what ASCII white space separates, unchanged otherwise.
 
     Documents are compared as given, not by what is left of them. Null and empty texts have no
@@ -96,19 +121,27 @@ def find_repeats(docs: DataFrame, window: int = WINDOW_WORDS, doc_id: str = "doc
     if window < ANCHOR_WORDS:
         raise ValueError(f"a window has at least {ANCHOR_WORDS} words")
     spark = docs.sparkSession
+    folder = work_dir(spark, "repeats")
     source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null")
-    index = materialize(spark, _windows_of_shared_anchors(source, window), work_dir(spark, "repeats") + "/windows")
-    firsts = index.groupBy("anchor", "window").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"))
-    repeated = index.join(firsts.where("source < last").drop("last"), ["anchor", "window"]).where("source < doc_id")
-    hits = repeated.groupBy(F.col("doc_id").alias("__doc")).agg(F.collect_set(F.struct("window", "source")).alias("__hits"))
+    marks = materialize(spark, _shared_anchors(source, window), f"{folder}/anchors")
+    stretches = materialize(spark, _shared_stretches(source, marks, window), f"{folder}/stretches")
+    settled = F.coalesce(F.col("source") < F.col("doc_id"), F.lit(False))
+    compared = materialize(spark, stretches.join(_first_holders(stretches), "hash", "left").select(
+        "doc_id", F.when(settled, F.col("hash")).alias("hash"), "source", F.when(~settled, F.col("windows")).alias("windows")
+    ), f"{folder}/compared")
+    single = compared.where("hash is null").select("doc_id", F.explode("windows").alias("hash"))
+    found = single.join(_first_holders(single), "hash").where("source < doc_id")
+    both = compared.where("hash is not null").select("doc_id", "hash", "source").unionByName(found)
+    hits = both.groupBy(F.col("doc_id").alias("__doc")).agg(F.collect_set(F.struct("hash", "source")).alias("__hits"))
+    hits = materialize(spark, hits, f"{folder}/hits")
     rows = docs.join(hits, F.col(doc_id).cast("long") == F.col("__doc"), "left").drop("__doc")
 
     def parse(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         found = []
         for value, hit in zip(batch.column(text).to_pylist(), batch.column("__hits")):
             if hit.is_valid:
-                windows, sources = (hit.values.field(i).to_numpy() for i in (0, 1))
-                found.append(_factors(run_hashes(_words(value)[3], window), windows.view(np.uint64), sources, window))
+                hashes, sources = (hit.values.field(i).to_numpy() for i in (0, 1))
+                found.append(_factors(_words(value)[3], hashes.view(np.uint64), sources, window))
             else:
                 found.append([])
         return {"factors": pa.array(found, pa.list_(pa.struct([(name, pa.int64()) for name in ("start", "length", "source")])))}
@@ -116,14 +149,25 @@ def find_repeats(docs: DataFrame, window: int = WINDOW_WORDS, doc_id: str = "doc
     return add_columns(rows, "factors array<struct<start:long,length:long,source:long>>", parse, drop=["__hits"])
 
 
-def _factors(windows: np.ndarray, repeated: np.ndarray, sources: np.ndarray, window: int) -> list[tuple[int, int, int]]:
-    """Join windows that stand in a row and have one source."""
+def _factors(words: np.ndarray, repeated: np.ndarray, sources: np.ndarray, window: int) -> list[tuple[int, int, int]]:
+    """Join windows that stand in a row and have one source.
+
+    ``repeated`` holds hashes of stretches and of single windows, ``sources`` where each is from.
+    """
+    windows, _, starts, stretches = _stretches(words, window)
     order = np.argsort(repeated)
-    at = np.minimum(np.searchsorted(repeated, windows, sorter=order), len(order) - 1)
-    hit = np.flatnonzero(repeated[order[at]] == windows)
+
+    def places(hashes: np.ndarray) -> np.ndarray:
+        """Where each hash stands in ``repeated``, or -1."""
+        at = order[np.minimum(np.searchsorted(repeated, hashes, sorter=order), len(order) - 1)]
+        return np.where(repeated[at] == hashes, at, -1)
+
+    at = np.repeat(places(stretches), np.diff(starts, append=len(windows)))
+    at = np.where(at < 0, places(windows), at)
+    hit = np.flatnonzero(at >= 0)
     if not len(hit):  # another text under the same id
         return []
-    source = sources[order[at[hit]]]
+    source = sources[at[hit]]
     new = np.flatnonzero((np.diff(hit) > 1) | (np.diff(source) != 0)) + 1
     first, last = np.append(0, new), np.append(new - 1, len(hit) - 1)
     return list(zip(hit[first].tolist(), (hit[last] - hit[first] + window).tolist(), source[first].tolist()))
