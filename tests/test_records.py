@@ -1,6 +1,8 @@
 """Validation and flattening of landing files against the plain-Python statement of the rules."""
 
+import collections
 import datetime as dt
+import json
 import os
 
 import duckdb
@@ -13,9 +15,13 @@ from tidewater.operators.records import (
     filter_valid_records,
     flatten_records,
     parse_records,
+    profile_fields,
 )
+from tidewater.operators.salvage import complete_records
+from tidewater.plans.ingest import salvage_unreadable_files
 from tidewater.schema import LANDING_SCHEMA
 from tidewater.sources.landing import landing_table, read_landing
+from tidewater.sources.warehouse import Warehouse
 
 LOAD = dt.datetime(2025, 7, 1)
 
@@ -74,6 +80,10 @@ CASES = {
     "a/trailing.json": b"[" + GOOD + b"] trailing bytes",
     "a/array_of_numbers.json": b"[1, 2, null]",
     "a/null.json": b"null",
+    "a/text_of_object.json": json.dumps(GOOD.decode()).encode(),
+    "a/texts_of_objects.json": json.dumps([GOOD.decode(), " " + GOOD.decode(), "null", None, "abc", [1, "x"], True, 1.5]).encode(),
+    "a/escaped_text_of_object.json": b'["\\u007b\\"source_id\\": 1}"]',
+    "a/name_twice.json": b'[{"source_id": 1, "source_id": 2}]',
 }
 
 
@@ -114,6 +124,91 @@ def test_parse_records_positions(spark):
     assert "a/ndjson.json" not in got and "a/empty_array.json" not in got and "a/zero.json" not in got
 
 
+def test_parse_records_keep_every_value_and_type(spark):
+    rows = parse_records(_files(spark, CASES)).collect()
+    got = {(r["file_key"], r["position"]): json.loads(r["record"]) for r in rows}
+    assert got == {(k, i): record for k, body in CASES.items() for i, record in enumerate(brute.records_of(body) or [])}
+
+
+def plain_profile(listing):
+    """(measurement, field, type) -> [records, files, first, last]; and records per measurement."""
+    kinds = {dict: "object", list: "array", str: "string", bool: "boolean", int: "number", float: "number", type(None): "null"}
+    found, totals = {}, collections.Counter()
+    for key, body, at in listing:
+        for record in brute.records_of(body) or []:
+            if not isinstance(record, dict):
+                continue
+            name = record.get("measurement")
+            name = name if isinstance(name, str) else None
+            totals[name] += 1
+            values = record.get("values")
+            fields = {(f, kinds[type(v)]) for f, v in record.items()}
+            fields |= {("values." + f, kinds[type(v)]) for f, v in values.items()} if isinstance(values, dict) else set()
+            for field in fields:
+                entry = found.setdefault((name, *field), [0, set(), []])
+                entry[0] += 1
+                entry[1].add(key)
+                entry[2].append(at)
+    return {k: (n, totals[k[0]], len(files), min(at), max(at)) for k, (n, files, at) in found.items()}
+
+
+def test_field_profile(spark, odd):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    listing = [(k, bytes(c), t.replace(tzinfo=None)) for k, c, t in con.execute(
+        f"SELECT file_key, content, modified_at FROM '{odd}/landing_files.parquet'").fetchall()]
+    made_up = _files(spark, CASES)
+    at = dt.datetime(2025, 6, 30)
+    for files, rows in ((landing_table(spark, f"{odd}/landing_files.parquet"), listing), (made_up, [(k, b, at) for k, b in CASES.items()])):
+        profile = profile_fields(files)
+        assert "Python" not in profile._jdf.queryExecution().toString() and "MapInArrow" not in profile._jdf.queryExecution().toString()
+        got = {tuple(r)[:3]: tuple(r)[3:] for r in profile.collect()}
+        assert got == plain_profile(rows)
+
+
+# Made-up damaged bodies: how many records are complete, and how many bytes follow the last.
+DAMAGED = {
+    b"[" + GOOD + b", " + GOOD[:50]: (1, 52),
+    GOOD + b"\n" + GOOD + b"\n": (2, 1),
+    GOOD + b" , \t" + GOOD: (2, 0),
+    GOOD + GOOD: (1, len(GOOD)),
+    GOOD + b",," + GOOD: (1, 2 + len(GOOD)),
+    b"[" + GOOD + b"]\n[" + GOOD + b"]": (1, 4 + len(GOOD)),
+    b" , " + GOOD: (0, 3 + len(GOOD)),
+    b"": (0, 0),
+    b"<html>": (0, 6),
+    '{"a": "é漢"}\n{"b": 1}'.encode() + b" \xff {}": (2, 5),
+    b'{"a": "\xff"}': (0, 10),
+    b'{"a": 1} {"a": NaN}': (1, 11),
+    b'{"a": [1, {"b": "}"}]} 5': (1, 2),
+}
+
+
+def test_complete_records():
+    for body, (count, rest) in DAMAGED.items():
+        found = list(complete_records(body))
+        assert (len(found), len(body) - (found[-1][1] if found else 0)) == (count, rest), body
+        assert all(isinstance(json.loads(text), dict) for text, _ in found)
+
+
+def test_salvage_appends_rows_once(spark, scratch_dir):
+    late = GOOD.replace(b"10:00", b"11:00")
+    bodies = {
+        "s/cut.json": b"[" + GOOD + b"," + late + b"," + late + b",{", "s/lines.json": GOOD + b'\n{"source_id": 1}\n' + GOOD.replace(b'"lat": 1.5, ', b""),
+        "s/whole.json": b"[" + GOOD + b"]", "s/html.json": b"<html>", "s/known.json": GOOD + b"\n" + GOOD,
+    }
+    wh = Warehouse(root=os.path.join(scratch_dir, "wh"))
+    wh.append_registry(spark.createDataFrame([("s/known.json",)], "file_key string"))
+    report = {r["file_key"]: tuple(r)[1:] for r in salvage_unreadable_files(spark, _files(spark, bodies), wh, LOAD).collect()}
+    assert report == {"s/cut.json": (3, 0, 3, 2), "s/lines.json": (3, 1, 2, 0), "s/html.json": (0, 0, 0, 6)}
+    rows = wh.measurements(spark).collect()
+    assert sorted((r["file_key"], r["event_ts"].hour, r["latitude"], r["recorded_at"]) for r in rows if r["latitude"]) == [
+        ("s/cut.json", 10, 1.5, LOAD), ("s/cut.json", 11, 1.5, LOAD), ("s/cut.json", 11, 1.5, LOAD), ("s/lines.json", 10, 1.5, LOAD)]
+    assert [r["file_key"] for r in rows if r["latitude"] is None] == ["s/lines.json"]
+    again = salvage_unreadable_files(spark, _files(spark, bodies), wh, LOAD).collect()
+    assert {r["rows_added"] for r in again} == {0} and wh.measurements(spark).count() == len(rows)
+
+
 def test_filter_valid_counts(spark):
     files = _files(spark, CASES)
     got = {r["file_key"]: (r["kept"], r["rejected"]) for r in filter_valid_records(files).collect()}
@@ -133,5 +228,7 @@ def test_read_landing_folder_keeps_keys(spark, scratch_dir):
         with open(path, "wb") as fh:
             fh.write(body)
     got = {r["file_key"]: r["size"] for r in read_landing(spark, root).collect()}
-    # zero-byte objects are never offered by Spark's file sources; every other key is kept exactly
-    assert got == {k: len(v) for k, v in CASES.items() if v}
+    assert got == {k: len(v) for k, v in CASES.items()}
+    empty = [r for r in read_landing(spark, root).collect() if not r["size"]]
+    assert [(r["file_key"], bytes(r["content"])) for r in empty] == [("a/zero.json", b"")]
+    assert abs(empty[0]["modified_at"].replace(tzinfo=dt.timezone.utc).timestamp() - os.path.getmtime(os.path.join(root, "a/zero.json"))) < 1

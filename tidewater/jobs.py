@@ -311,6 +311,10 @@ def flatten_records(spark: SparkSession, tables: str, recorded_at: str = LOAD_TI
     return records.flatten_records(_landing(spark, tables), recorded_at)
 
 
+def landing_schema_profile(spark: SparkSession, tables: str) -> DataFrame:
+    return records.profile_fields(_landing(spark, tables))
+
+
 def parse_file_keys(spark: SparkSession, tables: str) -> DataFrame:
     return lifecycle.parse_file_keys(read_landing_files(spark, tables).drop("content"))
 
@@ -360,6 +364,17 @@ def landing_backlog_by_ship(spark: SparkSession, tables: str) -> DataFrame:
     return lifecycle.landing_backlog_by_ship(listing, _registry(spark, tables))
 
 
+def queue_depth_by_hour(spark: SparkSession, tables: str) -> DataFrame:
+    configure(spark)
+    return lifecycle.queue_depth_by_hour(_notifications(spark, tables), _attempts(spark, tables))
+
+
+def trace_files(spark: SparkSession, tables: str) -> DataFrame:
+    listing = read_landing_files(spark, tables).select("file_key", "modified_at")
+    messages = _parse_notifications(_notifications(spark, tables))
+    return lifecycle.trace_files(messages, _attempts(spark, tables), listing, _registry(spark, tables), _m(spark, tables))
+
+
 def plan_output_partitions(spark: SparkSession, tables: str) -> DataFrame:
     listing = read_landing_files(spark, tables).select("file_key", "size")
     return lifecycle.plan_output_partitions(lifecycle.skip_processed(listing, _registry(spark, tables)))
@@ -430,6 +445,18 @@ def ingest_from_notifications(spark: SparkSession, tables: str, recorded_at: str
     )
 
 
+def drain_message_queue(spark: SparkSession, tables: str, recorded_at: str = LOAD_TIME) -> DataFrame:
+    wh = _warehouse(spark, tables, "queue")
+    return ingest.drain_message_queue(
+        spark, _notifications(spark, tables), _attempts(spark, tables), _landing(spark, tables), wh, recorded_at
+    )
+
+
+def salvage_unreadable_files(spark: SparkSession, tables: str, recorded_at: str = LOAD_TIME) -> DataFrame:
+    wh = _warehouse(spark, tables, "salvage")
+    return ingest.salvage_unreadable_files(spark, _landing(spark, tables), wh, recorded_at)
+
+
 # ---- streams -----------------------------------------------------------------------
 
 def _table_stream(spark: SparkSession, tables: str, name: str, schema, max_files: int = 1) -> DataFrame:

@@ -8,8 +8,9 @@ retry routing a ``when`` chain over an attempts log.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import as_of_ts, key_measurement, key_source_id
@@ -179,6 +180,113 @@ def message_outcomes(notifications: DataFrame, attempts: DataFrame, retry_max: i
     )
 
 
+def _settling(retry_max: int) -> tuple[Column, Column]:
+    """Whether an attempt acknowledged its message, and whether it dead-lettered it."""
+    spent = F.coalesce(F.col("retry_count"), F.lit(0)) >= retry_max
+    return F.col("succeeded"), ~F.col("succeeded") & spent & F.coalesce(F.col("handoff_ok"), F.lit(False))
+
+
+def open_messages(
+    notifications: DataFrame, attempts: DataFrame, retry_queue: DataFrame | None = None,
+    tries: DataFrame | None = None, retry_max: int = RETRY_MAX,
+) -> DataFrame:
+    """Messages neither acknowledged nor dead-lettered, with the retry count of their next try.
+
+    The count comes from a message's latest attempt, one higher if it was handed on.
+    ``retry_queue`` (message_id, retry_count) and ``tries`` (message_id, retry_count, state)
+    are what earlier ingest runs left; the highest count holds.
+    """
+    acked, dead = _settling(retry_max)
+    latest = F.max_by(
+        F.coalesce("retry_count", F.lit(0)) + F.coalesce("handoff_ok", F.lit(False)).cast("int"), F.struct("attempted_at", "attempt_id")
+    )
+    known = attempts.groupBy("message_id").agg(F.bool_or(acked | dead).alias("settled"), latest.alias("retry_count"))
+    if retry_queue is not None:
+        known = known.unionByName(retry_queue.select("message_id", F.lit(False).alias("settled"), "retry_count"))
+    if tries is not None:
+        retried = F.col("state") == "retried"
+        known = known.unionByName(tries.select("message_id", (~retried).alias("settled"), (F.col("retry_count") + 1).alias("retry_count")))
+    per_message = known.groupBy("message_id").agg(F.bool_or("settled").alias("settled"), F.max("retry_count").alias("retry_count"))
+    return notifications.join(per_message, "message_id", "left").filter(~F.coalesce("settled", F.lit(False))).select(
+        "message_id", "published_at", "body", F.coalesce("retry_count", F.lit(0)).cast("int").alias("retry_count")
+    )
+
+
+def queue_depth_by_hour(notifications: DataFrame, attempts: DataFrame, retry_max: int = RETRY_MAX) -> DataFrame:
+    """Per hour: messages published, acknowledged and dead-lettered, and the queue's depth at its end.
+
+    A message is settled by the first attempt that acknowledges or dead-letters it. Hours in
+    which nothing happened are listed too. Messages are reduced to counts per hour first, so
+    only those are put in order.
+    """
+    acked, dead = _settling(retry_max)
+    settled = (
+        attempts.filter(acked | dead)
+        .groupBy("message_id")
+        .agg(F.min(F.struct("attempted_at", "attempt_id", "succeeded")).alias("by"))
+        .join(notifications.select("message_id"), "message_id", "left_semi")
+    )
+
+    def hourly(rows: DataFrame, time: str, kind: Column) -> DataFrame:
+        return rows.groupBy(F.date_trunc("hour", time).alias("hour"), kind.alias("kind")).count()
+
+    counts = hourly(notifications, "published_at", F.lit("published")).unionByName(
+        hourly(settled, "by.attempted_at", F.when(F.col("by.succeeded"), "acked").otherwise("dead_lettered"))
+    )
+    kinds = ("published", "acked", "dead_lettered")
+    per_hour = counts.groupBy("hour").agg(*(F.sum(F.when(F.col("kind") == k, F.col("count")).otherwise(0)).alias(k) for k in kinds))
+    hours = per_hour.agg(F.min("hour").alias("first"), F.max("hour").alias("last")).filter("first is not null").select(
+        F.explode(F.expr("sequence(first, last, interval 1 hour)")).alias("hour")
+    )
+    so_far = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = hours.join(per_hour, "hour", "left").select("hour", *(F.coalesce(k, F.lit(0)).alias(k) for k in kinds))
+    depth = F.sum(F.col("published") - F.col("acked") - F.col("dead_lettered")).over(so_far)
+    return filled.select("hour", *kinds, depth.alias("depth"))
+
+
+def trace_files(
+    messages: DataFrame, attempts: DataFrame, listing: DataFrame, registry: DataFrame, measurements: DataFrame,
+    retry_max: int = RETRY_MAX,
+) -> DataFrame:
+    """Where every file is that any table knows of, from its announcement to its rows.
+
+    ``messages`` are decoded notifications. ``state`` is the first that applies: loaded
+    (registered, with rows), unregistered (rows only), registered_only, dead_lettered or
+    pending (still in the landing zone), missing. All tables are tagged, stacked and grouped
+    by key once, which folds the rows of a file before they are shuffled.
+    """
+    _, dead = _settling(retry_max)
+    one, no, never = F.lit(1), F.lit(0), F.lit(None).cast("timestamp")
+
+    def seen(rows: DataFrame, messages=no, uploaded=never, registered=no, rows_=no, loaded=never, dead=F.lit(False)) -> DataFrame:
+        return rows.filter("file_key is not null").select(
+            "file_key", messages.alias("messages"), uploaded.alias("uploaded_at"), registered.alias("registered"),
+            rows_.alias("rows"), loaded.alias("loaded_at"), dead.alias("dead"),
+        )
+
+    stacked = reduce(DataFrame.unionByName, [
+        seen(messages, messages=one),
+        seen(attempts, dead=dead),
+        seen(listing, uploaded=F.col("modified_at")),
+        seen(registry, registered=one),
+        seen(measurements, rows_=one, loaded=F.col("recorded_at")),
+    ])
+    files = stacked.groupBy("file_key").agg(
+        F.sum("messages").alias("messages"), F.max("uploaded_at").alias("uploaded_at"), (F.max("registered") == 1).alias("registered"),
+        F.sum("rows").alias("rows"), F.min("loaded_at").alias("loaded_at"), F.bool_or("dead").alias("dead"),
+    )
+    landed = F.col("uploaded_at").isNotNull()
+    state = (
+        F.when(F.col("registered") & (F.col("rows") > 0), "loaded")
+        .when(F.col("rows") > 0, "unregistered")
+        .when(F.col("registered"), "registered_only")
+        .when(landed & F.col("dead"), "dead_lettered")
+        .when(landed, "pending")
+        .otherwise("missing")
+    )
+    return files.select("file_key", state.alias("state"), "messages", "uploaded_at", "registered", "rows", "loaded_at")
+
+
 def landing_backlog_by_ship(listing: DataFrame, registry: DataFrame | None) -> DataFrame:
     """Per ship: pending files, their bytes and the oldest upload."""
     pending = skip_processed(listing.select("file_key", "size", "modified_at"), registry)
@@ -299,3 +407,36 @@ SELECT split_part(file_key, '/', 1) AS source_id, file_key, size, dead_lettered_
 FROM landing_files JOIN f USING (file_key)
 WHERE dead_lettered_at IS NOT NULL AND file_key NOT IN (SELECT file_key FROM processed_files)
 """
+
+QUEUE_DEPTH_BY_HOUR_SQL = """
+WITH s AS (SELECT message_id, min_by(succeeded, (attempted_at, attempt_id)) AS acked, min(attempted_at) AS settled_at
+           FROM attempts JOIN notifications USING (message_id)
+           WHERE succeeded OR (coalesce(retry_count, 0) >= 3 AND handoff_ok) GROUP BY 1),
+e AS (SELECT date_trunc('hour', published_at) AS hour, 1 AS p, 0 AS a, 0 AS d FROM notifications
+      UNION ALL SELECT date_trunc('hour', settled_at), 0, acked::INT, (NOT acked)::INT FROM s),
+h AS (SELECT unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour FROM e)
+SELECT hour, coalesce(sum(p), 0)::BIGINT AS published, coalesce(sum(a), 0)::BIGINT AS acked,
+       coalesce(sum(d), 0)::BIGINT AS dead_lettered,
+       (sum(coalesce(sum(p - a - d), 0)) OVER (ORDER BY hour))::BIGINT AS depth
+FROM h LEFT JOIN e USING (hour) GROUP BY 1
+"""
+
+TRACE_FILES_SQL = """
+WITH n AS (SELECT body ->> 'file_key' AS file_key, count(*) AS messages FROM notifications
+           WHERE json_valid(body) AND json_type(body) = 'OBJECT' GROUP BY 1),
+m AS (SELECT file_key, count(*) AS rows, min(recorded_at) AS loaded_at FROM measurements GROUP BY 1),
+d AS (SELECT DISTINCT file_key FROM attempts WHERE NOT succeeded AND coalesce(retry_count, 0) >= 3 AND handoff_ok),
+r AS (SELECT DISTINCT file_key FROM processed_files),
+k AS (SELECT file_key FROM n UNION SELECT file_key FROM attempts UNION SELECT file_key FROM landing_files
+      UNION SELECT file_key FROM r UNION SELECT file_key FROM m)
+SELECT file_key,
+       CASE WHEN r.file_key IS NOT NULL AND rows > 0 THEN 'loaded' WHEN rows > 0 THEN 'unregistered'
+            WHEN r.file_key IS NOT NULL THEN 'registered_only'
+            WHEN l.file_key IS NOT NULL AND d.file_key IS NOT NULL THEN 'dead_lettered'
+            WHEN l.file_key IS NOT NULL THEN 'pending' ELSE 'missing' END AS state,
+       coalesce(messages, 0) AS messages, l.modified_at AS uploaded_at, r.file_key IS NOT NULL AS registered,
+       coalesce(rows, 0) AS rows, loaded_at
+FROM k LEFT JOIN n USING (file_key) LEFT JOIN m USING (file_key) LEFT JOIN d USING (file_key)
+LEFT JOIN r USING (file_key) LEFT JOIN landing_files l USING (file_key)
+WHERE k.file_key IS NOT NULL
+"""

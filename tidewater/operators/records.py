@@ -44,26 +44,53 @@ from tidewater.sources.tables import materialize
 _UNREADABLE = "\u0000unreadable"
 
 
+# A text that stands in an array, or names a field, and may begin like an object.
+_TEXT_LIKE_OBJECT = r'[\[,]\s*"\s*[{\\]'
+
+
+def _wrapped(content: Column) -> tuple[Column, Column]:
+    """A raw body as text, and the same in brackets if it is valid UTF-8.
+
+    The JSON parser stops after the first value and ignores what follows. In brackets, a body
+    parses as a one-element array exactly when it is one JSON value: two concatenated arrays,
+    newline-delimited objects or trailing bytes make it invalid.
+    """
+    text = content.cast("string")
+    return text, F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit("]")))
+
+
+def _is_object_text(text: Column) -> Column:
+    return text.rlike(r"^\s*\{")
+
+
+def record_values(content: Column) -> Column:
+    """Each record of a raw body as a VARIANT, which knows its type; NULL when unreadable."""
+    text, wrapped = _wrapped(content)
+    nested = F.from_json(wrapped, "array<array<variant>>", STRICT_JSON)
+    # a lambda's argument is worked out once; an expression named twice is parsed twice
+    as_array = F.transform(F.array(nested), lambda body: F.when(F.size(body) == 1, F.element_at(body, 1)))[0]
+    lone_object = F.when(_is_object_text(text), F.from_json(wrapped, "array<variant>", STRICT_JSON))
+    single = F.transform(F.array(lone_object), lambda body: F.when(F.size(body) == 1, body))[0]
+    return F.coalesce(as_array, single)
+
+
 def record_texts(content: Column) -> Column:
     """The JSON text of each record of a raw body, or NULL when the body is unreadable.
 
-    The JSON parser stops after the first value and ignores what follows, so a body is
-    wrapped in brackets: ``[`` + body + ``]`` parses as a one-element array exactly when
-    the body is one JSON value (two concatenated arrays, newline-delimited objects or
-    trailing bytes make it invalid). Parsed as an array of arrays, that wrapper yields an
-    array body's records in one pass; a lone object is the one-record case.
+    Parsed as an array of arrays of texts, an array body's records come out in one pass; a lone
+    object is the one-record case. That pass drops the quotes of records that are mere texts,
+    which only matters where such a text could pass for an object; those bodies are parsed by type.
     """
-    text = content.cast("string")
-    wrapped = F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit("]")))
+    text, wrapped = _wrapped(content)
     nested = F.from_json(wrapped, "array<array<string>>", STRICT_JSON)
-    # a lambda's argument is worked out once; an expression named twice is parsed twice
     as_array = F.transform(F.array(nested), lambda body: F.when(F.size(body) == 1, F.element_at(body, 1)))[0]
-    single = F.from_json(wrapped, "array<string>", STRICT_JSON)
+    single = F.when(_is_object_text(text), F.from_json(wrapped, "array<string>", STRICT_JSON))
     lone_object = F.transform(
         F.array(single),
         lambda body: F.when((F.size(body) == 1) & F.json_object_keys(F.element_at(body, 1)).isNotNull(), body),
     )[0]
-    return F.coalesce(as_array, lone_object)
+    by_type = F.transform(record_values(content), lambda record: F.to_json(record))
+    return F.when(text.rlike(_TEXT_LIKE_OBJECT), by_type).otherwise(F.coalesce(as_array, lone_object))
 
 
 def _true(c: Column) -> Column:
@@ -94,13 +121,19 @@ def file_records(
     if spread:
         exploded = exploded.repartition(int(spread))
     unreadable = _true(F.col("record") == _UNREADABLE)
-    parsed = exploded.select(
+    return read_records(exploded.select(
         "file_key",
         *keep,
         unreadable.alias("unreadable"),
         F.when(~unreadable, F.col("position")).alias("position"),
         F.when(~unreadable, F.col("record")).alias("record"),
-    ).select(
+    ), stamp)
+
+
+def read_records(records: DataFrame, stamp: Column) -> DataFrame:
+    """Add the checks and the flattened reading to rows of file_key, position and record text."""
+    given = records.columns
+    parsed = records.select(
         "*",
         F.json_object_keys("record").alias("_keys"),
         F.from_json("record", RECORD_DDL).alias("_p"),
@@ -115,11 +148,7 @@ def file_records(
     held = F.from_json("record", "values MAP<STRING, STRING>", STRICT_JSON)["values"]
     v = F.when(held.isNotNull(), F.from_json(values_text, VALUES_DDL, STRICT_JSON))
     return parsed.select(
-        "file_key",
-        *keep,
-        "unreadable",
-        "position",
-        "record",
+        *given,
         *[_true(F.array_contains("_keys", name)).alias(f"has_{name}") for name in REQUIRED_FIELDS],
         _true(valid).alias("valid"),
         _true(F.map_contains_key(held, "lat")).alias("has_lat"),
@@ -195,9 +224,57 @@ def classify_files(files: DataFrame) -> DataFrame:
 
 def parse_records(files: DataFrame) -> DataFrame:
     """One row per JSON record of each readable file: file_key, 0-based position, compact record text."""
-    return files.select(
-        "file_key", F.posexplode(record_texts(F.col("content"))).alias("position", "record")
-    ).select("file_key", "position", F.coalesce("record", F.lit("null")).alias("record"))
+    return files.select("file_key", F.posexplode(record_values(F.col("content"))).alias("position", "value")).select(
+        "file_key", "position", F.coalesce(F.to_json("value"), F.lit("null")).alias("record")
+    )
+
+
+def _json_type(value: Column) -> Column:
+    kind = F.schema_of_variant(value)
+    return (
+        F.when(kind.startswith("OBJECT"), "object")
+        .when(kind.startswith("ARRAY"), "array")
+        .when(kind == "STRING", "string")
+        .when(kind == "BOOLEAN", "boolean")
+        .when(kind == "VOID", "null")
+        .otherwise("number")
+    )
+
+
+def profile_fields(files: DataFrame) -> DataFrame:
+    """Which fields, of which JSON types, the records of each measurement type really have.
+
+    ``field`` is a name at the top of a record or, as ``values.NAME``, inside its ``values``.
+    Returns records and files that have it, all records of that measurement, and the first and
+    last upload. A file's records are counted in the task that parses them.
+    """
+    record = F.col("record")
+
+    def fields(path: str, prefix: str) -> Column:
+        held = F.map_entries(F.try_variant_get(record, path, "map<string,variant>"))
+        named = F.transform(held, lambda e: F.struct(F.concat(F.lit(prefix), e["key"]).alias("field"), _json_type(e["value"]).alias("json_type")))
+        return F.coalesce(named, F.array().cast("array<struct<field:string,json_type:string>>"))
+
+    measurement = F.try_variant_get(record, "$.measurement", "variant")
+    every = F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit(None).cast("string").alias("json_type")))  # counts the records
+    listed = (
+        files.select("file_key", "modified_at", F.explode(record_values(F.col("content"))).alias("record"))
+        .filter(_json_type(record) == "object")
+        .select(
+            "file_key", "modified_at",
+            F.when(_json_type(measurement) == "string", F.try_variant_get(record, "$.measurement", "string")).alias("measurement"),
+            F.explode(F.array_distinct(F.concat(every, fields("$", ""), fields("$.values", "values.")))).alias("f"),
+        )
+        .select("file_key", "modified_at", "measurement", "f.*")
+    )
+    per_file = listed.groupBy("measurement", "field", "json_type", "file_key").agg(F.count(F.lit(1)).alias("n"), F.min("modified_at").alias("at"))
+    counts = per_file.groupBy("measurement", "field", "json_type").agg(
+        F.sum("n").alias("records"), F.count(F.lit(1)).alias("files"), F.min("at").alias("first_upload"), F.max("at").alias("last_upload")
+    )
+    totals = counts.filter("field is null").select(F.col("measurement").alias("_m"), F.col("records").alias("of_records"))
+    return counts.filter("field is not null").join(totals, F.col("measurement").eqNullSafe(F.col("_m"))).select(
+        "measurement", "field", "json_type", "records", "of_records", "files", "first_upload", "last_upload"
+    )
 
 
 def filter_valid_records(files: DataFrame) -> DataFrame:

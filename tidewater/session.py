@@ -19,6 +19,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A mistyped field in a JSON record (``"lat": "north"``) nulls that field only.
     "spark.sql.json.enablePartialResults": "true",
+    # An object that repeats a name is still one record; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Python workers share an executor with its heap: rows with whole documents go to them in
     # small batches (the default is 10,000 rows).
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",

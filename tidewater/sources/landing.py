@@ -28,8 +28,9 @@ def _listing(raw: DataFrame, prefix: str) -> DataFrame:
 def read_landing(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
     """Every object under ``root`` (nested folders included) with its key relative to ``root``.
 
-    One row per non-empty object. Spark's file sources never offer zero-byte objects, so an
-    empty upload does not appear here; it holds no records either way.
+    One row per object. Spark lists all files, on many executors if there are many folders, but
+    its sources only read those that hold something; the empty ones, which must be few
+    enough for one machine to ask for their times, are added from that listing.
     """
     raw = (
         spark.read.format("binaryFile")
@@ -37,7 +38,22 @@ def read_landing(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
         .option("pathGlobFilter", glob)
         .load(root)
     )
-    return _listing(raw, _qualified(spark, root))
+    prefix = _qualified(spark, root)
+    return _listing(raw, prefix).unionByName(_empty_files(spark, raw, prefix))
+
+
+def _empty_files(spark: SparkSession, raw: DataFrame, prefix: str) -> DataFrame:
+    """The listed files that ``raw`` has no row for."""
+    listed = spark.createDataFrame([(name,) for name in raw.inputFiles()], "name string")
+    empty = listed.join(raw.select(F.col("_metadata.file_path").alias("name")), "name", "left_anti").collect()
+    jvm, found = spark.sparkContext._jvm, []
+    for row in empty:
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(row["name"]))
+        status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
+        key = str(status.getPath().toString())[len(prefix) + 1 :]
+        found.append((key, status.getLen(), status.getModificationTime()))
+    files = spark.createDataFrame(found, "file_key string, size long, modified long")
+    return files.select("file_key", "size", F.timestamp_millis("modified").alias("modified_at"), F.lit(b"").alias("content"))
 
 
 def landing_stream(
