@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.schema import MEASUREMENT_COLUMNS, MEASUREMENTS_SCHEMA, REGISTRY_SCHEMA
+from tidewater.sources.live_files import live_paths
 from tidewater.sources.tables import path_exists, table_path
 
 
@@ -20,9 +21,11 @@ def scan_measurements(spark: SparkSession, *paths: str) -> DataFrame:
     """Read the fact table with its fixed nine-column schema.
 
     Files written before a column existed (such as ``file_key``) read it as NULL. An
-    explicit schema also means one odd file can never retype the others.
+    explicit schema also means one odd file can never retype the others. Files that upkeep has
+    replaced are left out.
     """
-    return spark.read.schema(MEASUREMENTS_SCHEMA).parquet(*paths).select(*MEASUREMENT_COLUMNS)
+    live = [live for path in paths for live in live_paths(spark, path)]
+    return spark.read.schema(MEASUREMENTS_SCHEMA).parquet(*live).select(*MEASUREMENT_COLUMNS)
 
 
 def write_clustered(rows: DataFrame, path: str, partitions: int, mode: str = "append") -> None:
