@@ -34,18 +34,18 @@ def segment_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray, key: int =
     if not len(starts):
         return np.empty(0, np.uint64)
     eights = np.ndarray((len(data) + 1,), "<u8", data + bytes(8), 0, (1,))
-    left = ends - starts
-    hashes = mix(left.astype(np.uint64) * _SPREAD + np.uint64(key))
-    for i in np.flatnonzero(left > _LONG).tolist():
-        digest = hashlib.blake2b(data[starts[i] : ends[i]], digest_size=8, key=key.to_bytes(8, "little")).digest()
-        hashes[i] = int.from_bytes(digest, "little")
-    some = np.flatnonzero((left > 0) & (left <= _LONG))
-    at, left = starts[some], left[some]
+    length = ends - starts
+    hashes = mix((eights[starts] & _FIRST_BYTES[np.minimum(length, 8)]) ^ mix(np.uint64([key])))
+    some = np.flatnonzero((length > 8) & (length <= _LONG))
+    at, left = starts[some] + 8, length[some] - 8
     while len(some):
         hashes[some] = mix(hashes[some] ^ (eights[at] & _FIRST_BYTES[np.minimum(left, 8)]))
         more = left > 8
         some, at, left = some[more], at[more] + 8, left[more] - 8
-    return hashes
+    for i in np.flatnonzero(length > _LONG).tolist():
+        digest = hashlib.blake2b(data[starts[i] : ends[i]], digest_size=8, key=key.to_bytes(8, "little")).digest()
+        hashes[i] = int.from_bytes(digest, "little")
+    return hashes + length.astype(np.uint64) * _SPREAD
 
 
 def run_hashes(hashes: np.ndarray, n: int) -> np.ndarray:

@@ -250,8 +250,8 @@ class PieceTable:
         """Ids of the entries, one after the other."""
         counts = self.n_ids[entries]
         total = int(counts.sum())
-        shift = np.repeat(self.first_id[entries] - (np.cumsum(counts) - counts), counts)
-        return self.pool[shift + np.arange(total)]
+        shift = np.repeat((self.first_id[entries] - (np.cumsum(counts) - counts)).astype(np.int32), counts)
+        return self.pool[shift + np.arange(total, dtype=np.int32)]
 
     def encode(self, texts: list[str | None]) -> Iterator[tuple[int, np.ndarray]]:
         """``(text number, its ids)`` for every text in order; null counts as empty."""
