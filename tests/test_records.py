@@ -231,4 +231,12 @@ def test_read_landing_folder_keeps_keys(spark, scratch_dir):
     assert got == {k: len(v) for k, v in CASES.items()}
     empty = [r for r in read_landing(spark, root).collect() if not r["size"]]
     assert [(r["file_key"], bytes(r["content"])) for r in empty] == [("a/zero.json", b"")]
+    for i in range(40):  # so many folders are listed by the executors
+        os.makedirs(os.path.join(root, f"ship {i}"))
+        for name, body in (("full.json", b"[]"), ("empty.json", b"")):
+            with open(os.path.join(root, f"ship {i}", name), "wb") as fh:
+                fh.write(body)
+    rows = read_landing(spark, root).collect()
+    assert len(rows) == len({r["file_key"] for r in rows}) == len(CASES) + 80
+    assert sum(not r["size"] for r in rows) == 41
     assert abs(empty[0]["modified_at"].replace(tzinfo=dt.timezone.utc).timestamp() - os.path.getmtime(os.path.join(root, "a/zero.json"))) < 1

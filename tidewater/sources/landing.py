@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,14 +46,16 @@ def read_landing(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
 
 def _empty_files(spark: SparkSession, raw: DataFrame, prefix: str) -> DataFrame:
     """The listed files that ``raw`` has no row for."""
-    listed = spark.createDataFrame([(name,) for name in raw.inputFiles()], "name string")
-    empty = listed.join(raw.select(F.col("_metadata.file_path").alias("name")), "name", "left_anti").collect()
-    jvm, found = spark.sparkContext._jvm, []
-    for row in empty:
-        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(row["name"]))
+    jvm = spark.sparkContext._jvm
+    # listed names are URL-encoded, and how they begin differs with where they were listed
+    folder = str(jvm.org.apache.hadoop.fs.Path(prefix).toUri().getPath()).rstrip("/") + "/"
+    listed = spark.createDataFrame([(unquote(name).split(folder, 1)[1],) for name in raw.inputFiles()], "file_key string")
+    held = _listing(raw, prefix).select("file_key")
+    found = []
+    for row in listed.join(held, "file_key", "left_anti").collect():
+        path = jvm.org.apache.hadoop.fs.Path(prefix, row["file_key"])
         status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
-        key = str(status.getPath().toString())[len(prefix) + 1 :]
-        found.append((key, status.getLen(), status.getModificationTime()))
+        found.append((row["file_key"], status.getLen(), status.getModificationTime()))
     files = spark.createDataFrame(found, "file_key string, size long, modified long")
     return files.select("file_key", "size", F.timestamp_millis("modified").alias("modified_at"), F.lit(b"").alias("content"))
 
