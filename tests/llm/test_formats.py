@@ -83,6 +83,8 @@ def test_pages_are_archived(spark, scratch_dir):
     rows = [(1, "http://a/ b", "same"), (2, None, "same"), (3, "u", None), (4, "u", ""), (5, "u", "é" * 100_000), (None, "u", "same")]
     path = os.path.join(scratch_dir, "warc")
     warc.write_pages(spark.createDataFrame(rows, "page_id int, url string, html string"), path)
+    required = {"warc-record-id", "warc-date", "warc-type", "content-length", "content-type"}
+    assert all(required <= r.headers.keys() for r in warc.read_archives(spark, path).collect())
     found = {r.headers["warc-record-id"]: (r.headers["warc-type"], r.headers.get("warc-refers-to"), r.block.decode()) for r in warc.read_archives(spark, path).collect()}
     page = "<urn:page:{}>".format
     assert found == {page(1): ("revisit", page(2), ""), page(2): ("response", None, "same"), page(3): ("revisit", page(4), ""),

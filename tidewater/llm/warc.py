@@ -9,6 +9,7 @@ damaged member, it keeps the records that can still be decompressed and pass the
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import gzip
 import hashlib
 import re
@@ -161,8 +162,10 @@ def write_pages(pages: DataFrame, path: str, page_id: str = "page_id", url: str
 
     Of equal payloads, the page with the largest id is stored as a ``response``; the others
     become ``revisit`` records that name it and carry no payload. Rows with a null id, and
-    all but one of the rows that repeat an id and payload, are responses of their own.
+    all but one of the rows that repeat an id and payload, are responses of their own. All
+    records carry the time of this call as their date.
     """
+    written = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select(F.col(page_id).cast("long").alias("page_id"), F.col(url).cast("string").alias("url"),
                         F.coalesce(F.col(html), F.lit("")).alias("html")).withColumn("sha1", F.sha1("html"))
     groups = rows.groupBy("sha1").agg(F.max("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
@@ -180,6 +183,8 @@ def write_pages(pages: DataFrame, path: str, page_id: str = "page_id", url: str
                 headers = {
                     "WARC-Type": "revisit" if revisit else "response",
                     "WARC-Record-ID": f"<urn:page:{row['page_id']}>",
+                    "WARC-Date": written,
+                    "Content-Type": "text/html; charset=utf-8",
                     "WARC-Target-URI": re.sub(r"\s+", "%20", row["url"] or ""),
                     "WARC-Payload-Digest": f"sha1:{digest}",
                     "WARC-Block-Digest": f"sha1:{payload_digest(block)}",
