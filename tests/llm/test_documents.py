@@ -124,8 +124,10 @@ def test_encoded_texts_are_dropped(spark):
     code = base64.b64encode(random.Random(0).randbytes(900)).decode()
     odd = [(1000, code, None), (1001, code[::-1], None), (1002, "12 !?", "aa"), (1003, None, "bb"), (1004, "OK", None), (1005, "καλημέρα κόσμε " * 9, None)]
     docs = spark.createDataFrame(rows + odd, "doc_id int, text string, lang string")
+    docs = docs.withColumns({"lang_pred": F.lit("own"), "score": F.lit(-1)})  # not the model's
     kept = language.drop_encoded(docs)
     assert kept.columns == docs.columns
+    assert kept.where("lang_pred = 'own' and score = -1").count() == kept.count()
     assert sorted(r.doc_id for r in kept.collect()) == [*range(300), 1004, 1005]
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     assert language.drop_encoded(unlabelled).count() == 304  # nothing to learn from, so only texts without letters go
