@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import lifecycle, records
-from tidewater.plans import audit, fleet, health, ingest, metrics
+from tidewater.plans import audit, faults, fleet, health, ingest, metrics
 from tidewater.schema import (
     ATTEMPTS_SCHEMA,
     LANDING_SCHEMA,
@@ -47,6 +47,8 @@ DAILY_AS_OF = "2025-06-30 12:00:00"
 MONTHLY_AS_OF = "2025-07-10 12:00:00"
 KPI_AS_OF = "2025-06-29 00:00:00"
 LOAD_TIME = "2025-07-01 00:00:00"
+# Messages published later may still be acknowledged in time.
+OUTAGES_UNTIL = "2025-06-30 23:45:00"
 
 
 def _m(spark: SparkSession, tables: str) -> DataFrame:
@@ -369,6 +371,15 @@ def queue_depth_by_hour(spark: SparkSession, tables: str) -> DataFrame:
     return lifecycle.queue_depth_by_hour(_notifications(spark, tables), _attempts(spark, tables))
 
 
+def ingest_outages_by_ship(spark: SparkSession, tables: str, until: str = OUTAGES_UNTIL) -> DataFrame:
+    configure(spark)
+    return faults.ingest_outages(_notifications(spark, tables), _attempts(spark, tables), until)
+
+
+def overlapping_uploads(spark: SparkSession, tables: str) -> DataFrame:
+    return faults.overlapping_uploads(_m(spark, tables))
+
+
 def trace_files(spark: SparkSession, tables: str) -> DataFrame:
     listing = read_landing_files(spark, tables).select("file_key", "modified_at")
     messages = _parse_notifications(_notifications(spark, tables))
