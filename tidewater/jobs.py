@@ -12,6 +12,8 @@ given tables, and return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import lifecycle, records
@@ -34,6 +36,7 @@ from tidewater.sources.warehouse import (
     scan_measurements as _scan,
     write_clustered,
 )
+from tidewater.streaming.announced import announced_files, announced_stream
 from tidewater.streaming.live import (
     file_status_counts_stream,
     records_per_hour_stream,
@@ -510,3 +513,24 @@ def stream_file_status_counts(spark: SparkSession, tables: str) -> DataFrame:
     )
     query.awaitTermination()
     return status_counts_total(spark, wh)
+
+
+def ingest_announced_stream(spark: SparkSession, tables: str, recorded_at: str = LOAD_TIME) -> DataFrame:
+    """Run the stream of messages and uploads over both tables until they are drained.
+
+    The rows of a table may be in any order, so they may be as late as the month they span.
+    """
+    configure(spark)
+    wh = _warehouse(spark, tables, "stream-announced")
+    query = announced_stream(
+        spark,
+        _table_stream(spark, tables, "notifications", NOTIFICATIONS_SCHEMA, max_files=100),
+        _table_stream(spark, tables, "landing_files", LANDING_SCHEMA, max_files=100),
+        _landing(spark, tables),
+        wh,
+        wh.root + "/checkpoint",
+        lateness="31 days",
+        recorded_at=dt.datetime.fromisoformat(recorded_at),
+    )
+    query.awaitTermination()
+    return announced_files(spark, wh)
