@@ -16,7 +16,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.operators import lifecycle, records
+from tidewater.operators import extra_fields, lifecycle, records
 from tidewater.plans import audit, faults, fleet, health, ingest, metrics
 from tidewater.schema import (
     ATTEMPTS_SCHEMA,
@@ -471,6 +471,11 @@ def salvage_unreadable_files(spark: SparkSession, tables: str, recorded_at: str
     return ingest.salvage_unreadable_files(spark, _landing(spark, tables), wh, recorded_at)
 
 
+def keep_extra_fields(spark: SparkSession, tables: str) -> DataFrame:
+    """Store what the fact table has no column for; registered files count, too."""
+    return extra_fields.keep_extra_fields(spark, _landing(spark, tables), _warehouse(spark, tables, "extra-fields"))
+
+
 # ---- streams -----------------------------------------------------------------------
 
 def _table_stream(spark: SparkSession, tables: str, name: str, schema, max_files: int = 1) -> DataFrame:

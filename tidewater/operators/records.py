@@ -229,7 +229,8 @@ def parse_records(files: DataFrame) -> DataFrame:
     )
 
 
-def _json_type(value: Column) -> Column:
+def json_type(value: Column) -> Column:
+    """Type of a VARIANT: object, array, string, boolean, null or number; "number" for SQL NULL, too."""
     kind = F.schema_of_variant(value)
     return (
         F.when(kind.startswith("OBJECT"), "object")
@@ -252,17 +253,17 @@ def profile_fields(files: DataFrame) -> DataFrame:
 
     def fields(path: str, prefix: str) -> Column:
         held = F.map_entries(F.try_variant_get(record, path, "map<string,variant>"))
-        named = F.transform(held, lambda e: F.struct(F.concat(F.lit(prefix), e["key"]).alias("field"), _json_type(e["value"]).alias("json_type")))
+        named = F.transform(held, lambda e: F.struct(F.concat(F.lit(prefix), e["key"]).alias("field"), json_type(e["value"]).alias("json_type")))
         return F.coalesce(named, F.array().cast("array<struct<field:string,json_type:string>>"))
 
     measurement = F.try_variant_get(record, "$.measurement", "variant")
     every = F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit(None).cast("string").alias("json_type")))  # counts the records
     listed = (
         files.select("file_key", "modified_at", F.explode(record_values(F.col("content"))).alias("record"))
-        .filter(_json_type(record) == "object")
+        .filter(json_type(record) == "object")
         .select(
             "file_key", "modified_at",
-            F.when(_json_type(measurement) == "string", F.try_variant_get(record, "$.measurement", "string")).alias("measurement"),
+            F.when(json_type(measurement) == "string", F.try_variant_get(record, "$.measurement", "string")).alias("measurement"),
             F.explode(F.array_distinct(F.concat(every, fields("$", ""), fields("$.values", "values.")))).alias("f"),
         )
         .select("file_key", "modified_at", "measurement", "f.*")
