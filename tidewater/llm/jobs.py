@@ -122,7 +122,7 @@ def store_token_ids(spark: SparkSession, tables: str) -> DataFrame:
     """Write all documents as compressed token files, read them back, and place every document."""
     run = work_dir(spark, "token-files")
     token_store.write_token_files(_documents(spark, tables), f"{run}/files", _tokenizer("byte_bpe_50k.json"), end_id=2)
-    found = materialize(spark, _with_checksum(token_store.read_token_files(spark, f"{run}/files")), f"{run}/index")
+    found = materialize(spark, token_store.index_token_files(spark, f"{run}/files"), f"{run}/index")
     files = found.groupBy("file").agg(F.sum("n_tokens").alias("n"), F.min("doc_id").alias("first"))
     earlier = Window.orderBy(F.col("first").asc_nulls_first(), "file").rowsBetween(Window.unboundedPreceding, -1)
     bases = files.select("file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base"))

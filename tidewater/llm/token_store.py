@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidewater.llm.id_codec import decode_blocks, encode_blocks
+from tidewater.llm.packing import crc32_of_ids
 from tidewater.llm.pretokens import piece_table
 
 MAGIC = b"TWIDS\x00\x02\n"
@@ -91,21 +92,51 @@ def write_token_files(
         "encoding", "ISO-8859-1").option("lineSep", MARKER.decode("latin-1")).text(path)
 
 
+def _stored_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, list[int | None], list[np.ndarray]]]:
+    """File, number of ids before it in the file, document ids and token ids of every segment."""
+    for batch in batches:
+        for file, content in zip(batch.column(0).to_pylist(), batch.column(1)):
+            start = 0
+            for keys, documents in read_segments(content.as_py()):
+                yield file, start, keys, documents
+                start += sum(map(len, documents))
+
+
+def _token_files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").load(path).select("path", "content")
+
+
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """``file, doc_id, start_in_file, ids`` for every document of the files under ``path``."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["file", "doc_id", "start_in_file", "ids"]
-        for batch in batches:
-            for file, content in zip(batch.column(0).to_pylist(), batch.column(1)):
-                start = 0
-                for keys, documents in read_segments(content.as_py()):
-                    ends = np.cumsum([0, *map(len, documents)])
-                    ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(documents), pa.int32()))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([file] * len(keys)), pa.array(keys, pa.int64()), pa.array(start + ends[:-1]), ids], names
-                    )
-                    start += int(ends[-1])
-
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(read, "file string, doc_id long, start_in_file long, ids array<int>")
+        for file, start, keys, documents in _stored_documents(batches):
+            ends = np.cumsum([0, *map(len, documents)])
+            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(documents), pa.int32()))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([file] * len(keys)), pa.array(keys, pa.int64()), pa.array(start + ends[:-1]), ids],
+                ["file", "doc_id", "start_in_file", "ids"],
+            )
+
+    return _token_files(spark, path).mapInArrow(read, "file string, doc_id long, start_in_file long, ids array<int>")
+
+
+def index_token_files(spark: SparkSession, path: str) -> DataFrame:
+    """``file, doc_id, start_in_file, n_tokens, ids_crc32`` for every document under ``path``.
+
+    All ids are read and decoded, but only their number and checksum leave the task.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file, start, keys, documents in _stored_documents(batches):
+            lengths = np.fromiter(map(len, documents), np.int64, len(documents))
+            sums = [crc32_of_ids(ids) for ids in documents]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([file] * len(keys)), pa.array(keys, pa.int64()), pa.array(start + np.cumsum(lengths) - lengths),
+                 pa.array(lengths), pa.array(sums, pa.int64())],
+                ["file", "doc_id", "start_in_file", "n_tokens", "ids_crc32"],
+            )
+
+    return _token_files(spark, path).mapInArrow(
+        read, "file string, doc_id long, start_in_file long, n_tokens long, ids_crc32 long"
+    )
