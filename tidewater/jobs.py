@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import extra_fields, lifecycle, records
-from tidewater.plans import audit, faults, fleet, health, ingest, metrics
+from tidewater.plans import audit, faults, fleet, health, ingest, metrics, proximity
 from tidewater.schema import (
     ATTEMPTS_SCHEMA,
     LANDING_SCHEMA,
@@ -230,6 +230,10 @@ def ship_daily_distance(spark: SparkSession, tables: str) -> DataFrame:
     return health.ship_daily_distance(_m(spark, tables))
 
 
+def nearest_ships(spark: SparkSession, tables: str) -> DataFrame:
+    return proximity.nearest_ships(_m(spark, tables))
+
+
 def file_status_daily(spark: SparkSession, tables: str) -> DataFrame:
     configure(spark)
     return health.file_status_daily(spark.read.parquet(table_path(tables, "file_status")))

@@ -158,7 +158,7 @@ MAX_PLAUSIBLE_KNOTS = 50.0
 EARTH_RADIUS_NM = 3440.065
 
 
-def _great_circle_nm(lat0, lon0, lat1, lon1):
+def great_circle_nm(lat0, lon0, lat1, lon1):
     """Haversine distance in nautical miles between two positions given in degrees."""
     phi0, phi1 = F.radians(lat0), F.radians(lat1)
     half_dphi = (phi1 - phi0) / 2
@@ -196,7 +196,7 @@ def ship_daily_distance(m: DataFrame, max_knots: float = MAX_PLAUSIBLE_KNOTS, bu
         F.col("first").alias("p1"),
     )
     legs = inner.unionByName(across).filter(F.col("p0").isNotNull())
-    nm = _great_circle_nm(F.col("p0.lat"), F.col("p0.lon"), F.col("p1.lat"), F.col("p1.lon"))
+    nm = great_circle_nm(F.col("p0.lat"), F.col("p0.lon"), F.col("p1.lat"), F.col("p1.lon"))
     hours = (F.col("p1.t").cast("double") - F.col("p0.t").cast("double")) / 3600.0
     speed = F.when(hours > 0, nm / hours)
     return (
