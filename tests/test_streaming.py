@@ -1,9 +1,11 @@
 """Streaming ingest over a landing folder equals the batch ingest; live counts equal batch counts."""
 
 import datetime as dt
+import glob
 import os
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from tidewater.plans import ingest
@@ -118,3 +120,14 @@ def test_count_streams_read_folder_tables(spark, odd, scratch_dir):
     assert minutes == m.selectExpr("date_trunc('minute', recorded_at)").distinct().count()
     files = jobs.stream_file_status_counts(spark, root).agg({"files": "sum"}).first()[0]
     assert files == spark.read.parquet(f"{odd}/landing_files.parquet").select("file_key").distinct().count()
+
+
+@pytest.mark.parametrize("job, label", [("stream_records_per_hour", "stream-hours"), ("stream_file_status_counts", "stream-status")])
+def test_small_files_share_a_micro_batch(spark, odd, scratch_dir, monkeypatch, job, label):
+    from tidewater import jobs
+
+    for name in ("measurements", "landing_files"):
+        spark.read.parquet(f"{odd}/{name}.parquet").repartition(12).write.parquet(f"{scratch_dir}/{name}.parquet")
+    monkeypatch.setattr(jobs, "work_dir", lambda _, made: f"{scratch_dir}/{made}")
+    assert getattr(jobs, job)(spark, scratch_dir).count() > 0
+    assert len(glob.glob(f"{scratch_dir}/{label}/checkpoint/commits/[0-9]*")) == 1
