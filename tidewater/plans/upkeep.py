@@ -18,6 +18,7 @@ from tidewater.sources.tables import materialize, remove_path
 from tidewater.sources.warehouse import Warehouse, scan_measurements, write_clustered
 
 TARGET_BYTES = 256 << 20
+RUN_ROWS = 1_000_000  # that a task sorts at once, in about 200 MB
 
 
 def compact_measurements(spark: SparkSession, warehouse: Warehouse, target_bytes: int = TARGET_BYTES) -> int:
@@ -37,15 +38,23 @@ def compact_measurements(spark: SparkSession, warehouse: Warehouse, target_bytes
         return 0
     rows = scan_measurements(spark, *(f"{table}/{name}" for name in merged))
     parts = max(1, sum(files[name] for name in merged) // target_bytes)
-    while True:
-        staged = staging_folder(table)
-        write_clustered(rows, staged, parts)
-        written = live_files(spark, staged)
-        if parts == 1 or len(small(written)) < 2:
-            break
-        # sorted rows take less space than expected: try fewer files
-        remove_path(spark, staged)
-        parts = max(1, min(parts - 1, sum(written.values()) // target_bytes))
+    folder = work_dir(spark, "compaction")
+    try:
+        # a large file may hold more rows than a task can sort: they are sorted in runs, and a
+        # file takes the runs of its slice of time one after another
+        write_clustered(rows, folder, -(-rows.count() // RUN_ROWS))
+        runs = scan_measurements(spark, folder).withColumn("_row", F.monotonically_increasing_id())
+        while True:
+            staged = staging_folder(table)
+            runs.repartitionByRange(parts, "event_ts", "source_id", "_row").drop("_row").write.parquet(staged)
+            written = live_files(spark, staged)
+            if parts == 1 or len(small(written)) < 2:
+                break
+            # the rows take less space than expected: try fewer files
+            remove_path(spark, staged)
+            parts = max(1, min(parts - 1, sum(written.values()) // target_bytes))
+    finally:
+        remove_path(spark, folder)
     replace_files(spark, table, merged, staged)
     return len(merged)
 
