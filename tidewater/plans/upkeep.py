@@ -11,14 +11,13 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.schema import MEASUREMENTS_SCHEMA, ROWS_PER_FILE
+from tidewater.schema import MEASUREMENTS_SCHEMA, ROWS_PER_FILE, RUN_ROWS
 from tidewater.session import work_dir
 from tidewater.sources.live_files import live_files, replace_files, staging_folder
 from tidewater.sources.tables import materialize, remove_path
 from tidewater.sources.warehouse import Warehouse, scan_measurements, write_clustered
 
 TARGET_BYTES = 256 << 20
-RUN_ROWS = 1_000_000  # that a task sorts at once, in about 200 MB
 
 
 def compact_measurements(spark: SparkSession, warehouse: Warehouse, target_bytes: int = TARGET_BYTES) -> int:
@@ -89,7 +88,8 @@ def remove_replayed_rows(spark: SparkSession, warehouse: Warehouse) -> int:
         kept = with_first_load(scan_measurements(spark, *(f"{table}/{name}" for name in affected)), "left").filter("not _replayed")
         kept = kept.select(*MEASUREMENTS_SCHEMA.fieldNames())
         staged = staging_folder(table)
-        write_clustered(kept, staged, max(1, -(-kept.count() // ROWS_PER_FILE)))
+        count = kept.count()
+        write_clustered(kept, staged, -(-count // ROWS_PER_FILE), count=count)
         replace_files(spark, table, affected, staged)
     finally:
         remove_path(spark, folder)
