@@ -133,6 +133,14 @@ def test_encoded_texts_are_dropped(spark):
     assert language.drop_encoded(unlabelled).count() == 304  # nothing to learn from, so only texts without letters go
 
 
+def test_every_labelled_text_teaches_what_is_encoded(spark, monkeypatch):
+    seen, fit = [], language.train_on_all
+    monkeypatch.setattr(language, "train_on_all", lambda texts, *rest: seen.append(texts.count()) or fit(texts, *rest))
+    docs = spark.range(6000).selectExpr("id doc_id", "repeat(concat('some words of row ', id, ' '), 4) text", "if(id % 10 = 0, null, 'en') lang")
+    assert language.drop_encoded(docs).count() == 6000
+    assert seen == [2 * 5400]  # each with an encoded one
+
+
 def test_copies_leave_room_for_other_languages(spark):
     rows = [(" lomi ba" * i, "aa") for i in range(1, 20)] + [(" tzpf schru" * i, "bb") for i in range(1, 20)]
     copied = [("loba milo" + " ba" * 117, "aa")] * 1000  # its hash is small, so it is drawn

@@ -10,12 +10,12 @@ weights at zero; a temperature fitted on rows set aside makes its scores probabi
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tidewater.llm.frames import add_columns
 from tidewater.session import work_dir
@@ -98,11 +98,13 @@ def document_frequencies(docs: DataFrame, text: str = "text") -> np.ndarray:
 
 def fit_ftrl(
     examples: Sequence[tuple[np.ndarray, np.ndarray, int]], classes: int, epochs: int = 4,
-    alpha: float = 2.0, beta: float = 0.01, l1: float = 1e-4, l2: float = 1e-3, seed: int = 7,
+    alpha: float = 2.0, beta: float = 0.01, l1: float = 1e-4, l2: float = 1e-3, seed: int = 7, state: np.ndarray | None = None,
 ) -> np.ndarray:
-    """Weights (features + a bias row, by class) from ``(features, values, class)`` examples."""
-    z = np.zeros((FEATURES + 1, classes))
-    n = np.zeros_like(z)
+    """Weights (features + a bias row, by class) from ``(features, values, class)`` examples.
+
+    ``state``, zeros at first, takes what was learnt, so that a later call goes on from there.
+    """
+    z, n = np.zeros((2, FEATURES + 1, classes)) if state is None else state
 
     def weights(at: np.ndarray | slice) -> np.ndarray:
         shrunk = np.sign(z[at]) * np.maximum(np.abs(z[at]) - l1, 0)
@@ -153,11 +155,8 @@ def train(
     def count(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         rows = []
         for value in batch.column("text").to_pylist():
-            counts = np.zeros(FEATURES, np.int64)
-            for grams in _features(value):
-                counts += np.bincount(grams, minlength=FEATURES)
-            at = np.flatnonzero(counts)
-            rows.append((at.astype("<i4").tobytes(), counts[at].astype("<i4").tobytes()))
+            at, n = _counted(value)
+            rows.append((at.astype("<i4").tobytes(), n.astype("<i4").tobytes()))
         return {name: pa.array([r[i] for r in rows], pa.binary()) for i, name in enumerate(("at", "n"))}
 
     examples = []
@@ -194,50 +193,84 @@ def identify_languages(
     return add_columns(docs, f"{prefix}lang_pred string, {prefix}score double", predict, drop)
 
 
-def _encoded(texts: DataFrame) -> DataFrame:
-    """Each text, and bytes without any pattern, in base64 and as hexadecimal digits."""
+def _counted(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The features of a text and how often each occurs."""
+    counts = np.zeros(FEATURES, np.int64)
+    for grams in _features(text):
+        counts += np.bincount(grams, minlength=FEATURES)
+    at = np.flatnonzero(counts)
+    return at, counts[at]
+
+
+def train_on_all(texts: DataFrame, languages: Sequence[str], frequencies: np.ndarray) -> LanguageModel:
+    """Fit a model to every row of ``texts`` (``text, lang``), none of them null.
+
+    Each task fits the regression to the rows it holds, block by block, and the weights are averaged
+    by the number of rows behind them.
+    """
+    idf = np.log((1 + frequencies[-1]) / (1 + frequencies[:-1])) + 1
+    classes = {name: i for i, name in enumerate(languages)}
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        state = np.zeros((2, FEATURES + 1, len(classes)))
+        weights, rows = np.zeros(state.shape[1:]), 0
+        for batch in batches:
+            examples = []
+            for value, name in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist()):
+                at, n = _counted(value)
+                if len(at):
+                    examples.append((np.append(at, FEATURES), np.append(n / n.sum() * idf[at], 0.1), classes[name]))
+            if examples:  # the first block several times, as there may be no other
+                weights = fit_ftrl(examples, len(classes), epochs=1 if rows else 4, state=state)
+                rows += len(examples)
+        place = np.flatnonzero(weights)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.append(place, weights.size)), pa.array(np.append(weights.ravel()[place] * rows, float(rows)))], ["place", "total"]
+        )
+
+    total = np.zeros((FEATURES + 1) * len(classes) + 1)
+    for row in texts.mapInArrow(fit, "place long, total double").groupBy("place").agg(F.sum("total").alias("total")).collect():
+        total[row.place] = row.total  # at most one for each weight
+    w = (total[:-1] / max(total[-1], 1.0)).reshape(-1, len(classes))
+    return LanguageModel(list(languages), (w[:-1] * idf[:, None]).astype(np.float32), w[-1] * 0.1)
+
+
+def _code() -> Column:
+    """``text``, or bytes without any pattern, in base64 or as hexadecimal digits: one of the four, by a hash."""
     noise = F.unhex(F.concat(*(F.sha2(F.concat(F.lit(f"{i} "), F.col("text")), 512) for i in range(8))))
-    plain = F.encode("text", "utf-8")
-    codes = F.array(*(code(x) for x in (noise, plain) for code in (F.base64, F.hex)))
-    return texts.select(F.explode(codes).alias("text"), F.lit(ENCODED).alias("lang"))
+    plain, kind = F.encode("text", "utf-8"), F.expr("pmod(xxhash64(text, 'code'), 4)")
+    return F.when(kind == 0, F.base64(plain)).when(kind == 1, F.hex(plain)).when(kind == 2, F.base64(noise)).otherwise(F.hex(noise))
 
 
-def drop_encoded(docs: DataFrame, text: str = "text", lang: str = "lang", min_chars: int = 64, fit_rows: int = 4000) -> DataFrame:
+def drop_encoded(docs: DataFrame, text: str = "text", lang: str = "lang", min_chars: int = 64) -> DataFrame:
     """``docs`` without null texts, texts without a letter, and encoded data such as base64.
 
     A model learns to tell the labelled languages from encoded texts. A document goes if the
-    model doubts that it is encoded at most twice as much as it does for 99 % of encoded texts
-    set aside, and less than for 99 % of the documents set aside. Other languages than the
+    model doubts that it is encoded at most twice as much as it does for 99 % of encoded texts,
+    and less than for 99 % of the labelled documents. Other languages than the
     labelled ones stay below that. Texts of fewer than ``min_chars`` characters are too short
     to tell a code from an odd word; all of them with a letter are kept. Without labelled rows, so is every
     text with a letter.
 
-    Feature frequencies cover all labelled texts with a letter; the model is fitted to a sample
-    of about ``fit_rows`` of them, drawn by a hash of the text, and 300 more are set aside.
+    Feature frequencies, the model and both limits come from all labelled texts with a letter, and
+    from one encoded text made of each.
     """
     spark = docs.sparkSession
     lettered = docs.where(F.col(text).rlike(r"\p{L}"))
     labelled = lettered.where(F.col(lang).isNotNull()).select(F.col(text).alias("text"), F.col(lang).alias("lang"))
     frequencies = document_frequencies(labelled)
-    n = frequencies[-1]
-    if not n:
+    if not frequencies[-1]:
         return lettered
-    place = F.xxhash64("text", F.lit("aside")) / 2.0**64 + 0.5
-    aside, drawn = min(300 / n, 0.2), min((300 + fit_rows) / n, 1.0)
-    sample = labelled.withColumn("place", place).where(F.col("place") <= drawn).distinct()
-    sample = materialize(spark, sample, work_dir(spark, "language") + "/sample")
-    tried, shown = (sample.where(part).drop("place") for part in (F.col("place") <= aside, F.col("place") > aside))
-    coded = sample.where((F.col("place") > aside) & (F.col("place") <= aside + (drawn - aside) / 4)).drop("place")  # gives four codes each
-    model = train(shown.unionByName(_encoded(coded)), "text", "lang", fit_rows, frequencies)
-    model = replace(model, temperature=1.0)  # the fitted one makes nearly all scores 1, which can't be compared
+    languages = sorted({row.lang for row in labelled.select("lang").distinct().collect()} | {ENCODED})
+    both = F.array(F.struct("text", "lang"), F.struct(_code().alias("text"), F.lit(ENCODED).alias("lang")))
+    model = train_on_all(labelled.select(F.inline(both)), languages, frequencies)
 
     sure = F.when(F.col("__lang_pred") == ENCODED, F.col("__score")).otherwise(0.0)
     long_enough = F.length(text) >= min_chars
-    trial = tried.unionByName(_encoded(tried)).where(F.length("text") >= min_chars)
-    scored = identify_languages(trial, model, drop=["text"], prefix="__")
-    codes, texts = (F.when(is_code, sure) for is_code in (F.col("lang") == ENCODED, F.col("lang") != ENCODED))
-    least, most = scored.agg(F.percentile(codes, 0.01), F.percentile(texts, 0.99)).first()
-    if least is None:  # too few rows to set any aside
+    found = materialize(spark, identify_languages(lettered, model, text, prefix="__"), work_dir(spark, "language") + "/found")
+    codes = labelled.select(_code().alias("text")).where(F.length("text") >= min_chars)
+    least = identify_languages(codes, model, drop=["text"], prefix="__").agg(F.percentile_approx(sure, 0.01)).first()[0]
+    if least is None:  # no encoded text is long enough
         return lettered
-    found = identify_languages(lettered, model, text, prefix="__")
+    most = found.where(F.col(lang).isNotNull() & (F.col(lang) != ENCODED) & long_enough).agg(F.percentile_approx(sure, 0.99)).first()[0]
     return found.where(~long_enough | (1 - sure > 2 * (1 - least)) | (sure <= (most or 0.0))).select(docs.columns)
