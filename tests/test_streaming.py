@@ -131,3 +131,15 @@ def test_small_files_share_a_micro_batch(spark, odd, scratch_dir, monkeypatch, j
     monkeypatch.setattr(jobs, "work_dir", lambda _, made: f"{scratch_dir}/{made}")
     assert getattr(jobs, job)(spark, scratch_dir).count() > 0
     assert len(glob.glob(f"{scratch_dir}/{label}/checkpoint/commits/[0-9]*")) == 1
+
+
+def test_status_stream_parses_one_stored_file_in_many_tasks(spark, odd, scratch_dir, monkeypatch):
+    from tidewater.streaming import live
+
+    listing = os.path.join(scratch_dir, "listing")
+    spark.read.schema(LANDING_SCHEMA).parquet(f"{odd}/landing_files.parquet").coalesce(1).write.parquet(listing)
+    tasks, parse = [], live.file_records
+    monkeypatch.setattr(live, "file_records", lambda files: tasks.append(files.rdd.getNumPartitions()) or parse(files))
+    stream = spark.readStream.schema(LANDING_SCHEMA).parquet(listing)
+    file_status_counts_stream(spark, stream, Warehouse(root=os.path.join(scratch_dir, "wh")), os.path.join(scratch_dir, "ck")).awaitTermination()
+    assert tasks and min(tasks) >= spark.sparkContext.defaultParallelism

@@ -85,7 +85,9 @@ def file_status_counts_stream(
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         target = f"{warehouse.path('status_counts')}/batch_id={batch_id}"
-        counts = file_verdicts(file_records(batch)).groupBy("status").agg(F.count(F.lit(1)).alias("files"))
+        # the bodies of many files fit in one stored file, which a single task would read and parse
+        files = batch.repartition(4 * batch.sparkSession.sparkContext.defaultParallelism, "file_key")
+        counts = file_verdicts(file_records(files)).groupBy("status").agg(F.count(F.lit(1)).alias("files"))
         counts.write.mode("overwrite").parquet(target)
 
     writer = landing.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
