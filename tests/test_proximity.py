@@ -55,3 +55,10 @@ def test_names_ties_faults_and_hours(spark):
         "east": ("west", 0.0), "west": ("east", 0.0), "n1": ("n2", 0.0), "n2": ("n1", 0.0),
     }
     assert proximity.nearest_ships(_table(spark, [])).count() == 0
+
+
+def test_only_the_last_readings_of_an_hour_are_sorted(spark, capsys):
+    proximity.hourly_places(_table(spark, [_row("a", 1.0, 2.0), _row("a", 3.0, 4.0, minute=5)])).explain()
+    plan = capsys.readouterr().out
+    # the plan lists a step before its inputs
+    assert -1 < plan.index("SortAggregate") < plan.index("LeftSemi")

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.operators.merge import BROADCAST_MAX_KEYS
 from tidewater.plans.health import great_circle_nm
 from tidewater.session import work_dir
 from tidewater.sources.tables import materialize
@@ -36,9 +37,17 @@ def hourly_places(m: DataFrame) -> DataFrame:
     """
     lat, lon = F.col("latitude"), F.col("longitude")
     valid = F.col("event_ts").isNotNull() & lat.between(-90, 90) & lon.between(-180, 180) & ~((lat == 0) & (lon == 0))
-    latest = m.filter(valid).groupBy(F.date_trunc("hour", "event_ts").alias("hour"), F.lower(F.trim("source_id")).alias("ship")).agg(
-        F.max(F.struct("event_ts", "recorded_at", "latitude", "longitude")).alias("p")
+    read = m.filter(valid).select(
+        F.date_trunc("hour", "event_ts").alias("hour"), F.lower(F.trim("source_id")).alias("ship"),
+        "event_ts", "recorded_at", "latitude", "longitude",
     )
+    # the greatest of several columns is found by sorting, so only readings of each hour's last time get there
+    spark = m.sparkSession
+    last = materialize(spark, read.groupBy("hour", "ship").agg(F.max("event_ts").alias("last")), work_dir(spark, "last-times"))
+    times = last.select(F.col("ship").alias("_ship"), "last")
+    times = F.broadcast(times) if last.count() <= BROADCAST_MAX_KEYS else times.hint("shuffle_hash")
+    at_last = read.join(times, (F.col("event_ts") == F.col("last")) & F.col("ship").eqNullSafe(F.col("_ship")), "left_semi")
+    latest = at_last.groupBy("hour", "ship").agg(F.max(F.struct("event_ts", "recorded_at", "latitude", "longitude")).alias("p"))
     lat, lon = F.col("p.latitude"), F.col("p.longitude")
     one_longitude = F.when(F.abs(lat) == 90, 0.0).when(lon == -180, 180.0).otherwise(lon)
     return latest.select("hour", "ship", lat.alias("latitude"), one_longitude.alias("longitude"))
